@@ -2,11 +2,11 @@
 
 from tidepool.functions.integers import strict_long
 from tidepool.functions.render import render_map, render_pair
-from tidepool.functions.tokens import TOKEN_PATTERN, line_term_counts_expr, tokens
+from tidepool.functions.tokens import TOKEN_PATTERN, with_line_term_counts, tokens
 
 __all__ = [
     "TOKEN_PATTERN",
-    "line_term_counts_expr",
+    "with_line_term_counts",
     "render_map",
     "render_pair",
     "strict_long",

@@ -12,7 +12,7 @@ The rule is written as one regular expression so that Spark evaluates it with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word characters, non-word characters, and non-word characters that are not whitespace.
@@ -39,22 +39,28 @@ def tokens(line: Column | str) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), F.lit(0))
 
 
-def line_term_counts_expr(token_array: str) -> Column:
-    """Distinct tokens of one row's token array with their counts, sorted by token.
+def with_line_term_counts(df: DataFrame, token_array: str, out: str) -> DataFrame:
+    """Add ``out``: the distinct tokens of the row's token array with their counts, sorted by
+    token (``array<struct<token: string, n: bigint>>``; empty for an empty array).
 
     Sorting the array puts equal tokens in runs; the run starts are kept and each run's length
-    is the distance to the next start. Linear after the sort and entirely within the row, so
-    no shuffle is needed. Yields ``array<struct<token: string, n: bigint>>``; an empty input
-    gives an empty array.
+    is the distance to the next start. Each intermediate array is its own projected column, so
+    lambdas only index into already computed arrays: linear after the sort, entirely within
+    the row, no shuffle.
     """
-    s = f"array_sort({token_array})"
-    starts = f"filter(sequence(0, size({s}) - 1), i -> i = 0 OR get({s}, i) <> get({s}, i - 1))"
-    runs = (
-        f"transform({starts}, (st, k) -> named_struct("
-        f"'token', get({s}, st), "
-        f"'n', CAST(coalesce(get({starts}, k + 1), size({s})) - st AS BIGINT)))"
+    sorted_col, starts_col = f"_{out}_sorted", f"_{out}_starts"
+    staged = df.withColumn(sorted_col, F.sort_array(F.col(token_array))).withColumn(
+        starts_col,
+        F.expr(
+            f"filter(sequence(0, size({sorted_col}) - 1), "
+            f"i -> i = 0 OR get({sorted_col}, i) <> get({sorted_col}, i - 1))"
+        ),
     )
-    return F.expr(
-        f"CASE WHEN size({token_array}) > 0 THEN {runs} "
-        "ELSE CAST(array() AS array<struct<token: string, n: bigint>>) END"
+    runs = F.expr(
+        f"transform({starts_col}, (st, k) -> named_struct("
+        f"'token', get({sorted_col}, st), "
+        f"'n', CAST(coalesce(get({starts_col}, k + 1), size({sorted_col})) - st AS BIGINT)))"
     )
+    empty = F.expr("CAST(array() AS array<struct<token: string, n: bigint>>)")
+    counted = staged.withColumn(out, F.when(F.size(F.col(token_array)) > 0, runs).otherwise(empty))
+    return counted.drop(sorted_col, starts_col)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.tokens import line_term_counts_expr, tokens
+from tidepool.functions.tokens import tokens, with_line_term_counts
 from tidepool.operators.approx import approx_distinct, heavy_hitters
 from tidepool.session import shuffle_partitions
 
@@ -25,11 +25,16 @@ _EMPTY_STRIPE = "CAST(map() AS map<string,bigint>)"
 def tokenize(lines: DataFrame, id_cols: list[str] | None = None, line_col: str = "line") -> DataFrame:
     """One row per token occurrence: id columns, ``pos`` (0-based, int) and ``token``."""
     ids = id_cols if id_cols is not None else ["line_id"]
-    return lines.select(*ids, F.posexplode(tokens(line_col)).alias("pos", "token"))
+    exploded = lines.select(*ids, F.posexplode_outer(tokens(line_col)).alias("pos", "token"))
+    return exploded.where(F.col("token").isNotNull())
 
 
 def _token_column(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
-    return lines.select(*keep, F.explode(tokens(line_col)).alias("token"))
+    # The outer generators plus an explicit null filter keep Spark from inferring a
+    # non-empty-array filter that it would push below the projection, evaluating the
+    # tokenizer twice per line.
+    exploded = lines.select(*keep, F.explode_outer(tokens(line_col)).alias("token"))
+    return exploded.where(F.col("token").isNotNull())
 
 
 def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -54,34 +59,34 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 def _with_line_counts(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Id columns plus ``c`` (distinct tokens of the line with counts, sorted by token) and
     ``len`` (number of tokens in the line)."""
-    return lines.select(*keep, tokens(line_col).alias("_t")).select(
-        *keep, line_term_counts_expr("_t").alias("c"), F.size("_t").cast("bigint").alias("len")
-    )
+    tokenized = lines.select(*keep, tokens(line_col).alias("_t"))
+    counted = with_line_term_counts(tokenized, "_t", "c")
+    return counted.select(*keep, "c", F.size("_t").cast("bigint").alias("len"))
 
 
 def line_term_counts(lines: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """``<id columns>, token, n``: occurrences of each token within each line."""
     ids = id_cols if id_cols is not None else ["line_id"]
     counted = _with_line_counts(lines, ids)
-    return counted.select(*ids, F.inline("c"))
+    return counted.select(*ids, F.inline_outer("c")).where(F.col("token").isNotNull())
 
 
 def _half_pairs(lines: DataFrame, group_cols: list[str], spread_col: str | None) -> DataFrame:
     """Aggregated unordered pairs ``w1 < w2`` with weight ``n``, per optional groups."""
     counted = _with_line_counts(lines, group_cols + ([spread_col] if spread_col else []))
-    counted = counted.where(F.size("c") > 1)
+    counted = counted.where(F.col("len") > 1)
     # Long lines make quadratic work: spread lines evenly over the cluster before the pairs
     # are generated, instead of leaving them in the (possibly few) input splits.
     n = shuffle_partitions(lines.sparkSession)
     spread = counted.repartition(n, F.col(spread_col) if spread_col else F.xxhash64("c"))
-    first = spread.select(*group_cols, F.posexplode("c").alias("i", "a"), "c")
+    first = spread.select(*group_cols, F.posexplode_outer("c").alias("i", "a"), "c")
     rest = F.slice(F.col("c"), F.col("i") + 2, F.size("c") - F.col("i") - 1)
     emitted = first.select(
         *group_cols,
         F.col("a.token").alias("w1"),
         F.col("a.n").alias("n1"),
-        F.inline(rest).alias("w2", "n2"),
-    )
+        F.inline_outer(rest).alias("w2", "n2"),
+    ).where(F.col("w2").isNotNull())
     return emitted.groupBy(*group_cols, "w1", "w2").agg(F.sum(F.col("n1") * F.col("n2")).alias("n"))
 
 
@@ -149,7 +154,7 @@ def cooccurrence_marginals(lines: DataFrame) -> DataFrame:
     with themselves have no row.
     """
     counted = _with_line_counts(lines, [])
-    cells = counted.select("len", F.inline("c"))
+    cells = counted.select("len", F.inline_outer("c")).where(F.col("token").isNotNull())
     totals = cells.groupBy(F.col("token").alias("w1")).agg(
         F.sum(F.col("n") * (F.col("len") - F.col("n"))).alias("total")
     )
