@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.session import list_children, path_exists, remove_owned
 from tidepool.sources.graph_text import read_adjacency, read_ranks, write_adjacency
@@ -76,12 +77,12 @@ def edges_to_ranked_graph(edges: DataFrame, src: str = "src", dst: str = "dst")
     out_links = edges.groupBy(F.col(src).alias("node_id")).agg(
         F.sort_array(F.collect_list(F.col(dst))).alias("neighbors")
     )
-    empty = F.expr("CAST(array() AS array<bigint>)")
+    empty = F.array().cast(T.ArrayType(edges.schema[dst].dataType))
     graph = nodes.join(out_links, "node_id", "left")
     return graph.select(
         "node_id",
         (F.lit(1.0) / n_nodes.cast("double")).alias("rank"),
-        F.coalesce(F.col("neighbors"), empty.cast(graph.schema["neighbors"].dataType)).alias("neighbors"),
+        F.coalesce(F.col("neighbors"), empty).alias("neighbors"),
     )
 
 
@@ -89,9 +90,9 @@ def complete_graph(graph: DataFrame) -> DataFrame:
     """The graph plus every node that appears only as a link target (rank 0, no links)."""
     targets = graph.select(F.explode("neighbors").alias("node_id")).distinct()
     missing = targets.join(graph.select("node_id"), "node_id", "left_anti")
-    neighbors_type = graph.schema["neighbors"].dataType
+    element_type = graph.schema["neighbors"].dataType.elementType
     extra = missing.select(
-        "node_id", F.lit(0.0).alias("rank"), F.expr("array()").cast(neighbors_type).alias("neighbors")
+        "node_id", F.lit(0.0).alias("rank"), F.array().cast(T.ArrayType(element_type)).alias("neighbors")
     )
     return graph.select("node_id", "rank", "neighbors").unionByName(extra)
 
@@ -141,6 +142,7 @@ def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = Tru
     Returns the final ``node_id, rank, neighbors`` (zero rounds: the completed input graph).
     """
     spark = graph.sparkSession
+    id_type = graph.schema["node_id"].dataType.simpleString()
     full = complete_graph(graph)
     if iterations <= 0:
         return full
@@ -151,7 +153,7 @@ def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = Tru
     if start is None:
         ranks, done = full.select("node_id", "rank"), 0
     else:
-        ranks, done = read_ranks(spark, _round_dir(out_dir, start)), start
+        ranks, done = read_ranks(spark, _round_dir(out_dir, start), id_type), start
     written_here: list[int] = []
     try:
         for i in range(done + 1, iterations + 1):
@@ -160,7 +162,7 @@ def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = Tru
             for old in written_here[:-1]:
                 remove_owned(spark, _round_dir(out_dir, old))
             written_here = written_here[-1:]
-            ranks = read_ranks(spark, _round_dir(out_dir, i))
+            ranks = read_ranks(spark, _round_dir(out_dir, i), id_type)
     finally:
         links.unpersist()
-    return read_adjacency(spark, _round_dir(out_dir, iterations))
+    return read_adjacency(spark, _round_dir(out_dir, iterations), id_type)
