@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import shuffle_partitions
+from tidepool.session import materialize, shuffle_partitions
 
 CHUNK = "_chunk"
 
@@ -45,9 +45,15 @@ def chunk_by_range(df: DataFrame, keys: list[str], order: list[Column | str],
 
     Chunk numbers grow along the order within a key; backward scans read the same chunks from
     the other end.
+
+    The range bounds are sampled, and a sample of rows that arrive in no fixed order (after a
+    shuffle) can differ between two executions of the same plan. Every scan reads the chunked
+    rows in two branches that must agree on the chunks, so the tagged rows are written once to
+    the reliable checkpoint folder; this also cuts the lineage before the scans.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(n, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    tagged = df.repartitionByRange(n, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    return materialize(tagged)
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:

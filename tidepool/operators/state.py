@@ -22,16 +22,13 @@ from tidepool.operators.scans import CHUNK, Scan, chunk_by_range, keyed_row_numb
 KNOWN_OPS = ["SET", "GET", "INCR", "INCRBY", "LPUSH", "LPOP", "LRANGE", "ZADD", "ZRANGE",
              "HSET", "HGET", "HGETALL", "PING"]
 
-OP = F.upper(F.col("op"))
-
-
 def distinct_commands(log: DataFrame) -> DataFrame:
     """One row per ``cmd_id`` (replayed copies dropped); shuffles on the well-spread id."""
     return log.dropDuplicates(["cmd_id"])
 
 
 def _with_op(log: DataFrame) -> DataFrame:
-    return log.withColumn("cmd", OP)
+    return log.withColumn("cmd", F.upper(F.col("op")))
 
 
 def latest_values(log: DataFrame) -> DataFrame:
