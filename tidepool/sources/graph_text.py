@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tidepool.sources.sinks import tab_line, write_lines
 
+# A line holding nothing but whitespace.
+BLANK = r"\A\s*\z"
+
 
 def write_edge_list(edges: DataFrame, path: str, src: str = "src", dst: str = "dst",
                     extra: list[str] | None = None) -> None:
@@ -25,7 +28,7 @@ def parse_edge_lines(lines: DataFrame, id_type: str = "string", line_col: str =
     ignored; a non-blank line with fewer than two fields fails the job."""
     body = F.col(line_col)
     fields = F.split(body, "\t", 3)
-    kept = lines.where(F.length(F.trim(body)) > 0)
+    kept = lines.where(~body.rlike(BLANK))
     checked = F.when(F.size(fields) >= 2, fields).otherwise(
         F.raise_error(F.concat(F.lit("edge line has fewer than two fields: "), body))
     )
@@ -56,7 +59,7 @@ def write_adjacency(graph: DataFrame, path: str, node: str = "node_id", rank: st
 def parse_adjacency_lines(lines: DataFrame, id_type: str = "bigint", line_col: str = "value") -> DataFrame:
     """``node_id, rank, neighbors`` from adjacency lines (trailing tabs are not fields)."""
     body = F.regexp_replace(F.col(line_col), r"\t+\z", "")
-    kept = lines.where(F.length(F.trim(F.col(line_col))) > 0).select(F.split(body, "\t").alias("_f"))
+    kept = lines.where(~F.col(line_col).rlike(BLANK)).select(F.split(body, "\t").alias("_f"))
     return kept.select(
         F.get("_f", 0).cast(id_type).alias("node_id"),
         F.get("_f", 1).cast("double").alias("rank"),
@@ -73,5 +76,5 @@ def read_adjacency(spark: SparkSession, path: str, id_type: str = "bigint") -> D
 def read_ranks(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """Only ``node_id, rank`` of adjacency text files; the neighbour list is not parsed."""
     f = F.split(F.col("value"), "\t", 3)
-    raw = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    raw = spark.read.text(path).where(~F.col("value").rlike(BLANK))
     return raw.select(F.get(f, 0).cast(id_type).alias("node_id"), F.get(f, 1).cast("double").alias("rank"))
