@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.session import list_children, path_exists, remove_owned
+from tidepool.session import list_children, path_exists, remove_owned, shuffle_partitions
 from tidepool.sources.graph_text import read_adjacency, read_ranks, write_adjacency
 
 
@@ -146,7 +146,11 @@ def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = Tru
     full = complete_graph(graph)
     if iterations <= 0:
         return full
-    links = full.select("node_id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
+    # Links never change: hash-partition them by node once and keep them cached, so every
+    # round's joins on node_id shuffle only the (small) rank rows and received shares.
+    n_parts = shuffle_partitions(spark)
+    links = full.select("node_id", "neighbors").repartition(n_parts, "node_id").persist(
+        StorageLevel.MEMORY_AND_DISK)
     start = latest_round(spark, out_dir) if resume else None
     if start is not None and start > iterations:
         start = None

@@ -74,7 +74,6 @@ def line_term_counts(lines: DataFrame, id_cols: list[str] | None = None) -> Data
 def _half_pairs(lines: DataFrame, group_cols: list[str], spread_col: str | None) -> DataFrame:
     """Aggregated unordered pairs ``w1 < w2`` with weight ``n``, per optional groups."""
     counted = _with_line_counts(lines, group_cols + ([spread_col] if spread_col else []))
-    counted = counted.where(F.col("len") > 1)
     # Long lines make quadratic work: spread lines evenly over the cluster before the pairs
     # are generated, instead of leaving them in the (possibly few) input splits.
     n = shuffle_partitions(lines.sparkSession)

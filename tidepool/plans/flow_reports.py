@@ -8,6 +8,7 @@ from tidepool.operators import approx
 from tidepool.operators import flows as ops
 from tidepool.plans import tables
 from tidepool.session import materialize, work_dir
+from tidepool.sources.flow_log import parse_flow_lines
 from tidepool.sources.sinks import write_key_value_text
 
 
@@ -259,3 +260,10 @@ def approx_distinct_clients_per_port(spark: SparkSession, tables_dir: str) -> Da
 def approx_upload_quantiles_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of uploaded bytes per server port."""
     return ops.upload_quantiles_per_port(tables.flows(spark, tables_dir))
+
+
+def tstat_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flow records parsed from raw flow-log lines (``tstat_lines``), keyed by file and
+    line number: header and blank lines dropped, unparsable fields null."""
+    lines = tables.read_table(spark, tables_dir, "tstat_lines").select("log_file", "line_no", "line")
+    return parse_flow_lines(lines)

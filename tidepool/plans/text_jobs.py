@@ -94,7 +94,8 @@ def cooccurrence_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None
     the pair into ``num_parts`` parts."""
     pairs = materialize(ops.cooccurrence_pairs(tables.text_lines(spark, tables_dir)))
     write_key_value_text(pairs.select(render_pair("w1", "w2").alias("pair"), "w1", "w2", "n"),
-                         out_dir or work_dir(spark, "cooccurrence_pairs"), ["pair"], ["n"], num_parts)
+                         out_dir or work_dir(spark, "cooccurrence_pairs"), ["pair"], ["n"], num_parts,
+                         sort=False)
     return pairs
 
 

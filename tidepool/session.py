@@ -33,14 +33,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the reliable checkpoint folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once and keep it as a Parquet table in the checkpoint folder.
 
-    Later actions read the checkpoint instead of recomputing, and a lost executor does not
-    force a recomputation from the sources.
+    Later actions read the table instead of recomputing, a lost executor does not force a
+    recomputation from the sources, and the lineage is cut at this point.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
