@@ -118,7 +118,9 @@ def stripes_from_pairs(pairs: DataFrame, vocabulary: DataFrame, group_cols: list
         F.map_from_entries(F.collect_list(F.struct("w2", "n"))).alias("stripe")
     ).withColumnRenamed("w1", "word")
     vocab = vocabulary.select(*groups, F.col("token").alias("word")).distinct()
-    joined = vocab.join(rows, [*groups, "word"], "left")
+    # Size estimates taken before the quadratic pair step are far too small; a sort-merge join
+    # keeps the (map-valued) stripes from being broadcast on such an estimate.
+    joined = vocab.join(rows.hint("merge"), [*groups, "word"], "left")
     return joined.select(*groups, "word", F.coalesce(F.col("stripe"), F.expr(_EMPTY_STRIPE)).alias("stripe"))
 
 
@@ -165,11 +167,14 @@ def relative_frequency(lines: DataFrame, keep_counts: bool = False,
     """``w1, w2, rel_freq``: ``n(w1, w2)`` divided by the row sum of ``w1``.
 
     The row sums come from the marginals (one row per token) and are joined to the pairs on
-    ``w1``; adaptive execution broadcasts them when small, and splits a hot ``w1`` otherwise.
+    ``w1`` with a shuffled hash join built on the marginals.
     """
     pairs = cooccurrence_pairs(lines, spread_col=spread_col)
     marginals = cooccurrence_marginals(lines)
-    joined = pairs.join(marginals, "w1")
+    # Build the join on the marginals (one row per token) and shuffle the pairs by w1: size
+    # estimates taken before the quadratic pair step would otherwise broadcast the pairs. The
+    # w1 partitioning is reused by per-w1 steps that follow (top neighbours, sorted export).
+    joined = pairs.join(marginals.hint("shuffle_hash"), "w1")
     cols = ["w1", "w2"] + (["n"] if keep_counts else [])
     return joined.select(*cols, (F.col("n") / F.col("total")).alias("rel_freq"))
 
