@@ -51,3 +51,47 @@ def test_matches_reference_sql(spark, request, which, name, job, sql, schema):
     df = job(spark, tables_dir)
     assert df.schema.simpleString() == f"struct<{schema.replace(', ', ',').replace(' ', ':')}>"
     assert_same(df, tables_dir, sql)
+
+
+def _fixture(spark):
+    from tidepool.sources.flow_log import FLOW_SCHEMA
+    cols = ["ip_c", "port_c", "port_s", "unique_bytes_c", "unique_bytes_s", "mss_c", "win_min_c", "ssl_server_hello"]
+    # Made-up connections covering null IPs and ports, ties and mixed-case server names.
+    rows = [("A", 5590, 80, 30, 5, 1460, 1460, "x.akamai.example"),
+            ("A", 1000, 443, 10, None, 1380, 8192, "AKAMAI.example"),
+            ("B", 1001, 80, 40, 1, 0, 8192, "-"),
+            ("C", None, 80, 0, 0, None, None, None),
+            (None, 1002, 22, 20, 2, 1460, 1460, "akamai")]
+    small = spark.createDataFrame(rows, ", ".join(
+        f"{c} {FLOW_SCHEMA[c].dataType.simpleString()}" for c in cols))
+    from pyspark.sql import functions as F
+    return small.select(*[F.col(c) if c in cols else F.lit(None).cast(FLOW_SCHEMA[c].dataType).alias(c)
+                          for c in FLOW_SCHEMA.fieldNames()])
+
+
+def test_hand_worked_flows(spark):
+    from tidepool.operators import flows as ops
+    flows = _fixture(spark)
+    assert sorted(map(tuple, ops.connections_per_client(flows).collect()), key=str) == sorted(
+        [("A", 2), ("B", 1), ("C", 1), (None, 0)], key=str)
+    assert sorted(map(tuple, ops.connections_excluding_port(flows).collect()), key=str) == sorted(
+        [("A", 1), ("B", 1), (None, 0)], key=str)
+    assert ops.count_matching_connections(flows).first().n == 1
+    assert sorted(map(tuple, ops.bytes_per_client(flows).collect()), key=str) == sorted(
+        [("A", 40, 5, 35), ("B", 40, 1, 41), ("C", 0, 0, 0), (None, 20, 2, 22)], key=str)
+    assert ops.min_client_mss(flows).first().min_mss == 0
+    assert tuple(ops.pct_min_window(flows).first()) == (2, 5, 40.0)
+    assert tuple(ops.pct_flows_to_port(flows).first()) == (3, 5, 60.0)
+    assert {r.port_s: r.pct for r in ops.server_port_byte_share(flows).collect()} == {80: 70.0, 443: 10.0, 22: 20.0}
+    assert [tuple(r) for r in ops.top_uploaders(flows, 1).collect()] == [(1, "A", 40)]
+    largest = {r.ip_c: tuple(r)[1:] for r in ops.top_uploader_largest_flow(flows).collect()}
+    assert largest == {"A": (40, 30, 75.0, 30.0), "B": (40, 40, 100.0, 40.0), None: (20, 20, 100.0, 20.0),
+                       "C": (0, 0, None, 0.0)}
+
+
+def test_akamai_match_spans_line_breaks(spark):
+    from pyspark.sql import functions as F
+    from tidepool.operators import flows as ops
+    # Made-up server names, one with a line break before the word.
+    flows = _fixture(spark).withColumn("ssl_server_hello", F.lit("edge\nakamai.example"))
+    assert ops.count_matching_connections(flows, pattern=fr.AKAMAI).first().n == 4

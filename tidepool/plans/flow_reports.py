@@ -37,14 +37,19 @@ WHERE port_c IS NOT NULL AND port_c <> 5590 GROUP BY ip_c
 """
 
 
+# Server hellos naming akamai: the lower-case word anywhere in the value ("." also matches line
+# breaks, so the whole-string match is the same as containing the word).
+AKAMAI = "(?s).*akamai.*"
+
+
 def count_akamai_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections whose TLS server hello contains ``akamai`` (case-sensitive)."""
-    return ops.count_matching_connections(tables.flows(spark, tables_dir), "ssl_server_hello", ".*akamai.*")
+    return ops.count_matching_connections(tables.flows(spark, tables_dir), "ssl_server_hello", AKAMAI)
 
 
 COUNT_AKAMAI_CONNECTIONS_SQL = """
 SELECT CAST(count(ip_c) AS BIGINT) AS n FROM tcp_flows
-WHERE regexp_full_match(ssl_server_hello, '.*akamai.*')
+WHERE regexp_full_match(ssl_server_hello, '(?s).*akamai.*')
 """
 
 
@@ -177,13 +182,13 @@ FROM g
 
 def flow_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row dashboard of the whole flow log."""
-    return ops.flow_overview(tables.flows(spark, tables_dir))
+    return ops.flow_overview(tables.flows(spark, tables_dir), akamai_pattern=AKAMAI)
 
 
 FLOW_OVERVIEW_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS n_flows,
        CAST(count(DISTINCT ip_c) AS BIGINT) AS n_clients,
-       CAST(count_if(regexp_full_match(ssl_server_hello, '.*akamai.*') AND ip_c IS NOT NULL) AS BIGINT)
+       CAST(count_if(regexp_full_match(ssl_server_hello, '(?s).*akamai.*') AND ip_c IS NOT NULL) AS BIGINT)
          AS n_akamai,
        min(mss_c) AS min_mss,
        CAST(100.0 AS DOUBLE) * count_if(win_min_c = 1460) / CAST(NULLIF(count(*), 0) AS DOUBLE) AS pct_win_1460,
