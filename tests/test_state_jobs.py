@@ -144,9 +144,14 @@ def test_compaction_restarts_without_rewriting(spark, small, scratch):
     assert first["strings"][0] == sj.latest_values(spark, small).count()
 
 
-def test_get_replies_follow_the_log(spark):
+def test_read_replies_follow_the_log(spark):
     log = _log(spark, [("s", "GET", None, None, None), ("s", "SET", None, "a", None), ("s", "GET", None, None, None),
                        ("c", "INCR", None, None, None), ("c", "GET", None, None, None),
-                       ("h", "HSET", "f", "1", None), ("h", "HGET", "f", None, None), ("h", "HGET", "g", None, None)])
-    got = sorted((r.seq, r.reply) for r in ops.get_replies(log).collect())
-    assert got == [(1, None), (3, "a"), (5, "1"), (7, "1"), (8, None)]
+                       ("h", "HSET", "f", "1", None), ("h", "HGET", "f", None, None), ("h", "HGET", "g", None, None),
+                       ("h", "HGETALL", None, None, None), ("h", "HSET", "g", "2", None), ("h", "HSET", "f", "3", None),
+                       ("h", "HGETALL", None, None, None), ("e", "HGETALL", None, None, None),
+                       ("s", "INCR", None, None, None), ("s", "GET", None, None, None)])
+    got = {r.seq: (r.reply, r.fields) for r in ops.get_replies(log).collect()}
+    assert got == {1: (None, None), 3: ("a", None), 5: ("1", None), 7: ("1", None), 8: (None, None),
+                   9: ("{f=1}", {"f": "1"}), 12: ("{f=3, g=2}", {"f": "3", "g": "2"}), 13: ("{}", {}),
+                   15: ("a", None)}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.integers import strict_long
+from tidepool.functions.render import render_map
 from tidepool.operators.scans import CHUNK, Scan, chunk_by_range, keyed_row_number, keyed_scan
 
 # Commands the log format knows; anything else is quarantined as unknown.
@@ -186,11 +187,15 @@ def keyspace_summary(log: DataFrame) -> DataFrame:
 
 
 def get_replies(log: DataFrame) -> DataFrame:
-    """``cmd_id, seq, key, op, reply`` for every GET and HGET: the string value the key (or hash
-    field) held just before the read, as a running last-write-wins scan in ``seq`` order.
-
-    GET reads the last SET value or, for a counter, its current value; HGET reads the latest
-    HSET of the field. A read of something never written replies null.
+    """``cmd_id, seq, key, op, reply, fields`` for every GET, HGET and HGETALL: what the read
+    returned at its place in ``seq`` order.
+
+    GET reads the last SET value or, for a counter, its current value (an increment that fails
+    on a non-integer value changes nothing); HGET reads the latest HSET of the field; HGETALL
+    reads every field's latest value as the map ``fields`` (``reply`` renders it as
+    ``{k=v, ...}``). Each value is carried forward per (key, field) slot with a running
+    last-write-wins scan, balanced over hot keys. A read of something never written replies
+    null (an empty map for HGETALL).
     """
     cmds = _with_op(distinct_commands(log))
     counters = running_counters(log).withColumnRenamed("counter", "_counter")
@@ -198,21 +203,39 @@ def get_replies(log: DataFrame) -> DataFrame:
         counters, ["key", "seq"], "left"
     ).select(
         "cmd_id", "seq", "key", "op", "cmd", F.lit(None).cast("string").alias("field"),
-        F.when(F.col("cmd") == "SET", F.col("value")).when(
-            F.col("cmd").isin("INCR", "INCRBY"), F.col("_counter").cast("string")
-        ).alias("written"),
+        F.when(F.col("cmd") == "SET", F.lit(True)).when(
+            F.col("cmd").isin("INCR", "INCRBY"), F.col("_counter").isNotNull()
+        ).otherwise(F.lit(False)).alias("writes"),
+        F.when(F.col("cmd") == "SET", F.col("value")).otherwise(F.col("_counter").cast("string")).alias("written"),
     )
-    hashes = cmds.where(
-        F.col("cmd").isin("HSET", "HGET") & F.col("field").isNotNull()
-    ).select(
-        "cmd_id", "seq", "key", "op", "cmd", "field",
-        F.when(F.col("cmd") == "HSET", F.col("value")).alias("written"),
+    hsets = cmds.where((F.col("cmd") == "HSET") & F.col("field").isNotNull())
+    field_reads = cmds.where((F.col("cmd") == "HGET") & F.col("field").isNotNull())
+    hash_reads = cmds.where(F.col("cmd") == "HGETALL")
+    # Every HGETALL looks at each field its hash has ever had: one row per (read, field).
+    slots = hsets.select("key", "field").distinct()
+    fanned = hash_reads.select("cmd_id", "seq", "key", "op", "cmd").join(slots, "key")
+    hashes = (
+        hsets.select("cmd_id", "seq", "key", "op", "cmd", "field", F.lit(True).alias("writes"),
+                     F.col("value").alias("written"))
+        .unionByName(field_reads.select("cmd_id", "seq", "key", "op", "cmd", "field", F.lit(False).alias("writes"),
+                                        F.lit(None).cast("string").alias("written")))
+        .unionByName(fanned.select("cmd_id", "seq", "key", "op", "cmd", "field", F.lit(False).alias("writes"),
+                                   F.lit(None).cast("string").alias("written")))
     )
     events = strings.unionByName(hashes).withColumn("_slot", F.coalesce(F.col("field"), F.lit("")))
-    is_write = F.col("cmd").isin("SET", "INCR", "INCRBY", "HSET")
-    latest = F.when(is_write, F.struct(F.col("seq").alias("at"), F.col("written").alias("v")))
+    latest = F.when(F.col("writes"), F.struct(F.col("seq").alias("at"), F.col("written").alias("v")))
     order = [F.col("seq")]
     chunked = chunk_by_range(events, ["key", "_slot"], order)
     scanned = keyed_scan(chunked, ["key", "_slot"], order, [Scan("_prev", "max", latest, inclusive=False)])
-    reads = scanned.where(F.col("cmd").isin("GET", "HGET")).drop(CHUNK)
-    return reads.select("cmd_id", "seq", "key", "op", F.col("_prev.v").alias("reply"))
+    reads = scanned.where(F.col("cmd").isin("GET", "HGET", "HGETALL")).drop(CHUNK)
+    single = reads.where(F.col("cmd") != "HGETALL").select(
+        "cmd_id", "seq", "key", "op", F.col("_prev.v").alias("reply"),
+        F.lit(None).cast("map<string,string>").alias("fields"))
+    entry = F.when(F.col("_prev").isNotNull(), F.struct(F.col("field"), F.col("_prev.v").alias("value")))
+    per_read = reads.where(F.col("cmd") == "HGETALL").groupBy("cmd_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("fields"))
+    whole = hash_reads.select("cmd_id", "seq", "key", "op").join(per_read, "cmd_id", "left").select(
+        "cmd_id", "seq", "key", "op",
+        F.coalesce(F.col("fields"), F.expr("CAST(map() AS map<string,string>)")).alias("fields"))
+    rendered = whole.select("cmd_id", "seq", "key", "op", render_map("fields").alias("reply"), "fields")
+    return single.unionByName(rendered)

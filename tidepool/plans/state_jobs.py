@@ -151,7 +151,7 @@ FROM commands GROUP BY key
 
 
 def read_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reply each logged GET and HGET received at its place in the log."""
+    """The reply each logged GET, HGET and HGETALL received at its place in the log."""
     return ops.get_replies(tables.kv_commands(spark, tables_dir))
 
 
