@@ -70,39 +70,33 @@ def keyed_scan(chunked: DataFrame, keys: list[str], order: list[Column], scans:
     """Add the running aggregates in ``scans`` to a frame produced by :func:`chunk_by_range`.
 
     ``order`` must give a total order within each key (ties make running values arbitrary).
+    Scans run in the given order, so a later scan's expression may use an earlier one's output.
+    The keys travel as one struct column (struct equality treats null fields as equal), so the
+    windows and the carry joins share one hash partitioning of the rows.
     """
-    out = chunked
+    key = "_scan_key"
+    out = chunked.withColumn(key, F.struct(*keys))
     for scan in scans:
         ordering = [o.desc() for o in order] if scan.backward else [o.asc() for o in order]
         end = Window.currentRow if scan.inclusive else -1
-        local_w = Window.partitionBy(*keys, CHUNK).orderBy(*ordering).rowsBetween(
-            Window.unboundedPreceding, end
-        )
+        local_w = Window.partitionBy(key, CHUNK).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
         agg = _AGG[scan.kind]
-        local_col = f"_{scan.out}_local"
-        out = out.withColumn(scan.out + "_expr", scan.expr).withColumn(
-            local_col, agg(F.col(scan.out + "_expr")).over(local_w)
-        )
+        expr_col, local_col = f"_{scan.out}_expr", f"_{scan.out}_local"
+        out = out.withColumn(expr_col, scan.expr).withColumn(local_col, agg(F.col(expr_col)).over(local_w))
         chunk_order = F.col(CHUNK).desc() if scan.backward else F.col(CHUNK).asc()
-        carry_w = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        renamed = {k: f"_carry_key_{i}" for i, k in enumerate(keys)}
+        carry_w = Window.partitionBy(key).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            out.groupBy(*keys, CHUNK)
-            .agg(agg(scan.out + "_expr").alias("_chunk_total"))
+            out.groupBy(key, CHUNK)
+            .agg(agg(expr_col).alias("_chunk_total"))
             .withColumn("_carry", agg("_chunk_total").over(carry_w))
-            .select(*[F.col(k).alias(v) for k, v in renamed.items()], F.col(CHUNK).alias("_carry_chunk"),
-                    "_carry")
+            .drop("_chunk_total")
         )
-        cond = [out[k].eqNullSafe(carries[v]) for k, v in renamed.items()]
-        cond.append(out[CHUNK] == carries["_carry_chunk"])
         out = (
-            out.join(carries, cond, "left")
+            out.join(carries, [key, CHUNK], "left")
             .withColumn(scan.out, _combine(scan.kind, F.col("_carry"), F.col(local_col)))
-            .drop(*renamed.values(), "_carry_chunk", "_carry", local_col, scan.out + "_expr")
+            .drop("_carry", local_col, expr_col)
         )
-    return out
+    return out.drop(key)
 
 
 def keyed_row_number(df: DataFrame, keys: list[str], order: list[Column], out: str = "row_number",

@@ -65,12 +65,14 @@ def running_counters(log: DataFrame) -> DataFrame:
     cmds = _counter_commands(log)
     order = [F.col("seq")]
     chunked = chunk_by_range(cmds, ["key"], order)
-    with_sum = keyed_scan(chunked, ["key"], order, [Scan("_total", "sum", F.col("delta"))])
     last_set = F.when(
         F.col("cmd") == "SET",
         F.struct(F.col("seq").alias("at"), F.col("set_value").alias("v"), F.col("_total").alias("t")),
     )
-    with_set = keyed_scan(with_sum, ["key"], order, [Scan("_last_set", "max", last_set)])
+    with_set = keyed_scan(chunked, ["key"], order, [
+        Scan("_total", "sum", F.col("delta")),
+        Scan("_last_set", "max", last_set),
+    ])
     counter = F.when(F.col("_last_set").isNull(), F.col("_total")).otherwise(
         F.col("_last_set.v") + (F.col("_total") - F.col("_last_set.t"))
     )
@@ -117,9 +119,10 @@ def list_state(log: DataFrame, start: int = 0, stop: int = -1) -> DataFrame:
     order = [F.col("seq")]
     step = F.when(F.col("cmd") == "LPUSH", F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
     chunked = chunk_by_range(cmds, ["key"], order)
-    scanned = keyed_scan(chunked, ["key"], order, [Scan("_h", "sum", step)])
-    scanned = keyed_scan(scanned, ["key"], order,
-                         [Scan("_later_min", "min", F.col("_h"), backward=True, inclusive=False)])
+    scanned = keyed_scan(chunked, ["key"], order, [
+        Scan("_h", "sum", step),
+        Scan("_later_min", "min", F.col("_h"), backward=True, inclusive=False),
+    ])
     survivors = scanned.where(
         (F.col("cmd") == "LPUSH") & (F.col("_later_min").isNull() | (F.col("_later_min") >= F.col("_h")))
     ).select("key", "seq", "value")
