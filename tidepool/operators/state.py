@@ -119,16 +119,17 @@ def list_state(log: DataFrame, start: int = 0, stop: int = -1) -> DataFrame:
     order = [F.col("seq")]
     step = F.when(F.col("cmd") == "LPUSH", F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
     chunked = chunk_by_range(cmds, ["key"], order)
+    survives = (F.col("cmd") == "LPUSH") & (
+        F.col("_later_min").isNull() | (F.col("_later_min") >= F.col("_h")))
     scanned = keyed_scan(chunked, ["key"], order, [
         Scan("_h", "sum", step),
         Scan("_later_min", "min", F.col("_h"), backward=True, inclusive=False),
+        # Position from the newest end: survivors at or after this row, over the same chunks.
+        Scan("_pos", "sum", F.when(survives, F.lit(1)).otherwise(F.lit(0)).cast("bigint"), backward=True),
     ])
-    survivors = scanned.where(
-        (F.col("cmd") == "LPUSH") & (F.col("_later_min").isNull() | (F.col("_later_min") >= F.col("_h")))
-    ).select("key", "seq", "value")
-    numbered = keyed_row_number(survivors, ["key"], [F.col("seq")], out="_pos", descending=True)
+    survivors = scanned.where(survives).select("key", "value", (F.col("_pos") - 1).alias("idx"))
     lengths = survivors.groupBy("key").agg(F.count(F.lit(1)).alias("_len"))
-    indexed = numbered.join(lengths, "key").withColumn("idx", F.col("_pos") - 1)
+    indexed = survivors.join(lengths, "key")
     return _range_filter(indexed, F.col("idx"), F.col("_len"), start, stop).select("key", "idx", "value")
 
 
