@@ -7,6 +7,8 @@ neighbors`` with the out-links in link order, repeats kept.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,8 +127,9 @@ def latest_round(spark, out_dir: str) -> int | None:
     """Number of the latest completely written round under ``out_dir``, if any."""
     done = []
     for name in list_children(spark, out_dir):
-        if name.startswith("round-") and path_exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS"):
-            done.append(int(name.split("-", 1)[1]))
+        m = re.fullmatch(r"round-(\d+)", name)
+        if m and path_exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS"):
+            done.append(int(m.group(1)))
     return max(done) if done else None
 
 
