@@ -106,22 +106,31 @@ def latest_values(spark: SparkSession, log_path: str, state_dir: str, max_files:
 class _CounterBatches:
     """``foreachBatch`` step for counters: keep every counter command, then recompute the
     counters of the keys the batch touched from their full history, so a late command takes
-    effect at its place in ``seq`` order."""
+    effect at its place in ``seq`` order.
 
-    def __init__(self, history: str, table: KeyedChangelog):
+    The history is partitioned by a hash bucket of the key, and a batch reads only the buckets
+    of the keys it touched (the bucket list is at most ``buckets`` numbers), so a batch that
+    touches few keys reads a small part of the history.
+    """
+
+    def __init__(self, history: str, table: KeyedChangelog, buckets: int = 64):
         self.history = history.rstrip("/")
         self.table = table
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        cmds = batch.where(F.upper("op").isin("SET", "INCR", "INCRBY")).select("cmd_id", "seq", "key", "op", "value")
-        cmds.write.mode("errorifexists").parquet(
+        bucket = F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
+        cmds = batch.where(F.upper("op").isin("SET", "INCR", "INCRBY")).select(
+            "cmd_id", "seq", "key", "op", "value", bucket.alias("bucket"))
+        cmds.write.partitionBy("bucket").mode("errorifexists").parquet(
             f"{self.history}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}")
-        history = spark.read.option("basePath", self.history).parquet(self.history).select(
+        touched_buckets = [r.bucket for r in cmds.select("bucket").distinct().collect()]
+        history = spark.read.option("basePath", self.history).parquet(self.history)
+        relevant = history.where(F.col("bucket").isin(touched_buckets)).select(
             "cmd_id", "seq", "key", "op", "value")
-        touched = cmds.select("key").distinct()
-        affected = history.join(touched, "key", "left_semi")
+        affected = relevant.join(cmds.select("key").distinct(), "key", "left_semi")
         self.table.write_batch(state_ops.counter_values(affected), batch_id)
         batch.unpersist()
 
