@@ -95,3 +95,35 @@ def test_akamai_match_spans_line_breaks(spark):
     # Made-up server names, one with a line break before the word.
     flows = _fixture(spark).withColumn("ssl_server_hello", F.lit("edge\nakamai.example"))
     assert ops.count_matching_connections(flows, pattern=fr.AKAMAI).first().n == 4
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_upload_quantiles_are_within_rank_error(spark, request, which):
+    import bisect
+    from tests.oracle import duck_rows
+    tables_dir = request.getfixturevalue(which)
+    got = {r.port_s: r for r in fr.approx_upload_quantiles_per_port(spark, tables_dir).collect()}
+    values: dict = {}
+    for port, v in duck_rows(tables_dir, "SELECT port_s, unique_bytes_c FROM tcp_flows WHERE unique_bytes_c IS NOT NULL"):
+        values.setdefault(port, []).append(v)
+    assert set(got) == set(values)
+    for port, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        row = got[port]
+        assert row.n == n
+        for q, est in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lo, hi = bisect.bisect_left(vs, est) + 1, bisect.bisect_right(vs, est)
+            assert lo <= hi, "estimate must be one of the values"
+            assert min(abs(r - q * n) for r in (lo, hi)) <= 0.01 * n + 1 or lo <= q * n <= hi
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_distinct_clients_estimate(spark, request, which):
+    from tests.oracle import duck_rows
+    tables_dir = request.getfixturevalue(which)
+    got = {r.port_s: r.n_clients_est for r in fr.approx_distinct_clients_per_port(spark, tables_dir).collect()}
+    exact = dict(duck_rows(tables_dir, "SELECT port_s, count(DISTINCT ip_c) FROM tcp_flows GROUP BY port_s"))
+    assert set(got) == set(exact)
+    for port, n in exact.items():
+        assert got[port] == n if n < 100 else abs(got[port] - n) <= 0.05 * n
