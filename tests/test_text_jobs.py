@@ -103,3 +103,39 @@ def test_written_word_counts_are_hashed_and_sorted(spark, small, scratch):
     for lines in by_part.values():
         keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines]
         assert keys == sorted(keys)
+
+
+def test_secondary_sort_export_layout(spark, small, scratch):
+    import glob
+    out = f"{scratch}/rf"
+    rows = tj.secondary_sort_export(spark, small, out_dir=out, num_parts=4).count()
+    files = sorted(glob.glob(f"{out}/part-*"))
+    assert 0 < len(files) <= 4
+    owner: dict[str, str] = {}
+    total = 0
+    for path in files:
+        with open(path, encoding="utf-8") as fh:
+            keys = []
+            for line in fh.read().split("\n"):
+                if not line:
+                    continue
+                pair, value = line.rsplit("\t", 1)
+                float(value)
+                w1, w2 = pair[1:-1].split(",", 1) if pair.count(",") == 1 else (None, None)
+                keys.append(pair)
+                if w1 is not None:
+                    assert owner.setdefault(w1, path) == path
+            total += len(keys)
+    assert total == rows
+    # Within each file the rows are ordered by (w1, w2) in code-point order.
+    ordered = (spark.read.text(out).withColumn("f", F.input_file_name()).collect())
+    by_file: dict[str, list[str]] = {}
+    for r in ordered:
+        by_file.setdefault(r.f, []).append(r.value)
+    rf = {(r.w1, r.w2) for r in tj.relative_frequency(spark, small).collect()}
+    assert len(rf) == rows
+    for lines in by_file.values():
+        pairs = [line.rsplit("\t", 1)[0] for line in lines]
+        decoded = [next((w1, w2) for w1, w2 in [(p[1:-1][:i], p[1:-1][i + 1:]) for i in
+                        [j for j, ch in enumerate(p[1:-1]) if ch == ","]] if (w1, w2) in rf) for p in pairs]
+        assert decoded == sorted(decoded, key=lambda t: (t[0].encode("utf-8"), t[1].encode("utf-8")))
