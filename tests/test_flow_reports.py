@@ -1,4 +1,4 @@
-"""Flow reports against their reference SQL, on the small and the dirty tables."""
+"""Flow reports against their DuckDB SQL, on the small and the dirty tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Graph jobs against their reference SQL, plus the PageRank fixture and resume behaviour."""
+"""Graph jobs against their DuckDB SQL, plus the PageRank fixture and resume behaviour."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Key-value state jobs: reference SQL, a sequential replay of the log, and small fixtures."""
+"""Key-value state jobs: DuckDB SQL, a sequential replay of the log, and small fixtures."""
 
 from __future__ import annotations
 

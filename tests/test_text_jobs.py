@@ -1,4 +1,4 @@
-"""Corpus jobs against their reference SQL, plus checks of the estimating jobs against exact
+"""Corpus jobs against their DuckDB SQL, plus checks of the estimating jobs against exact
 counts."""
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from tidepool.operators import state as ops
 from tidepool.plans import tables
 from tidepool.session import list_children, path_exists, work_dir
 
-# Reference SQL building blocks: one row per command, its normalized op, and integer parsing.
+# SQL building blocks (DuckDB statements of the results): one row per command, its normalized op, and integer parsing.
 _DISTINCT = "commands AS (SELECT DISTINCT ON (cmd_id) *, upper(op) AS cmd FROM kv_commands)"
 _INT = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
 

@@ -13,7 +13,7 @@ from tidepool.session import materialize, work_dir
 from tidepool.sources.sinks import tab_line, write_clustered_sorted, write_key_value_text, write_lines
 from tidepool.sources.text import line_range as select_line_range
 
-# Reference SQL building blocks: the corpus tokens, and each line's tokens with counts.
+# SQL building blocks (DuckDB statements of the results): the corpus tokens, and each line's tokens with counts.
 _TOKENS = f"regexp_extract_all(line, '{TOKEN_PATTERN}', 0)"
 _LINE_COUNTS = f"""
 line_counts AS (
