@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,schema", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql, schema):
+def test_matches_duckdb_sql(spark, request, which, name, job, sql, schema):
     tables_dir = request.getfixturevalue(which)
     df = job(spark, tables_dir)
     assert df.schema.simpleString() == f"struct<{schema.replace(', ', ',').replace(' ', ':')}>"
