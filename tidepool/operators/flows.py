@@ -157,9 +157,10 @@ def top_client_server_pairs(flows: DataFrame, k: int = 100) -> DataFrame:
 
 def hour_of_start(flows: DataFrame) -> Column:
     """UTC hour in which the connection started (``first_time_abs`` is ms since the epoch);
-    null when the start time is missing or not a number."""
+    null when the start time is missing or not a finite number."""
     ms = F.col("first_time_abs")
-    micros = F.when(~F.isnan(ms), F.floor(ms * F.lit(1000.0)))
+    finite = ~F.isnan(ms) & (F.abs(ms) != F.lit(float("inf")))
+    micros = F.when(finite, F.floor(ms * F.lit(1000.0)))
     hour_us = F.lit(3_600_000_000)
     # Truncate on the epoch scale, so the result does not depend on the session time zone.
     return F.timestamp_micros(micros - F.pmod(micros, hour_us))

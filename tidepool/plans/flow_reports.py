@@ -234,7 +234,8 @@ def hourly_client_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOURLY_CLIENT_TRAFFIC_SQL = """
 WITH t AS (SELECT ip_c, unique_bytes_c, unique_bytes_s,
                   CAST(floor(first_time_abs * 1000.0) AS BIGINT) AS us
-           FROM tcp_flows WHERE first_time_abs IS NOT NULL AND NOT isnan(first_time_abs))
+           FROM tcp_flows WHERE first_time_abs IS NOT NULL AND NOT isnan(first_time_abs)
+             AND NOT isinf(first_time_abs))
 SELECT ip_c, make_timestamp(us - us % 3600000000 - CASE WHEN us % 3600000000 < 0 THEN 3600000000 ELSE 0 END)
          AS hour,
        CAST(count(*) AS BIGINT) AS n_flows,
