@@ -70,6 +70,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new file to any file system that Spark reaches."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        for at in range(0, len(data), 1 << 20):
+            stream.write(data[at:at + (1 << 20)])
+    finally:
+        stream.close()
+
+
 def remove_owned(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run."""
     fs, hpath = _hadoop_path(spark, path)
