@@ -67,6 +67,19 @@ def _first_documents(h1: np.ndarray, h2: np.ndarray, docs: np.ndarray) -> np.nda
     return out
 
 
+def _steps(values: np.ndarray, cuts: list[int]) -> np.ndarray:
+    """Each value less the one before it; the first of each stretch between ``cuts`` stays as it is."""
+    out = np.diff(values, prepend=0)
+    if len(cuts) > 1:
+        out[cuts[:-1]] = values[cuts[:-1]]
+    return out
+
+
+def _undo_steps(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    sums = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+    return sums[1:] - np.repeat(sums[np.cumsum(lengths) - lengths], lengths)
+
+
 class _Batch:
     """The words and windows of a batch of documents, in one order however its rows arrived."""
 
@@ -127,6 +140,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         begin, n_words = batch.starts[at], n + window - 1
         same = _span_hashes(batch.words, begin, n_words)
         _, once = np.unique(same, return_index=True)  # rows are in id order: the first has the smallest id
+        once = np.sort(once)  # in text order, where neighbours compress well
         bucket = (minimiser[once] % np.uint64(n_batches)).astype(np.int64)
         once = once[np.argsort(bucket, kind="stable")]
         bucket = np.sort(bucket)
@@ -137,8 +151,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
                   for a, b in zip(cuts[:-1], cuts[1:])]
         sizes = [sum(high[a:b]) - sum(low[a:b]) + b - a - 1 for a, b in zip(cuts[:-1], cuts[1:])]
         offsets = pa.array(cuts, pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[once].astype(kind))) for x, kind in (
-            (begin, np.int32), (n_words, np.int32), (batch.docs[at], np.int64))]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(kind))) for x, kind in (
+            (_steps(begin[once], cuts), np.int32), (n_words[once], np.int32), (_steps(batch.docs[at][once], cuts), np.int64))]
         return pa.table([pa.array(bucket[cuts[:-1]].astype(np.int32) if len(once) else [], pa.int32()),
                          pa.array([number] * len(packed), pa.int32()), pa.array(packed, pa.binary()), pa.array(sizes, pa.int64()), *lists],
                         names=["bucket", "batch", "packed", "size", "begin", "n_words", "doc"])
@@ -148,7 +162,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         raw = np.frombuffer(b" ".join(texts), dtype=np.uint8)
         first, last, _ = find_words(raw, np.array([0, len(raw)]))
         begin, n_words, doc = (table[c].combine_chunks().flatten().to_numpy() for c in ("begin", "n_words", "doc"))
-        batch = np.repeat(table["batch"].to_numpy(), table["begin"].combine_chunks().value_lengths().to_numpy())
+        held = table["begin"].combine_chunks().value_lengths().to_numpy()
+        begin, doc, batch = _undo_steps(begin, held), _undo_steps(doc, held), np.repeat(table["batch"].to_numpy(), held)
         n = n_words.astype(np.int64) - window + 1
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         starts = np.repeat(np.cumsum(n_words, dtype=np.int64) - n_words, n) + within
