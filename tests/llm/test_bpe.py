@@ -38,7 +38,7 @@ def test_encoder_equals_the_library(library):
     encoder = bpe.Encoder(bpe.load_vocabulary(PATH), None)
     for text in TEXTS + noise:
         expected = library.encode(text, add_special_tokens=False)
-        assert encoder.encode(text).tolist() == expected.ids, repr(text[:80])
+        assert encoder.encode([text])[0].tolist() == expected.ids, repr(text[:80])
 
 
 def test_every_character_splits_as_in_the_library(library):
@@ -46,7 +46,7 @@ def test_every_character_splits_as_in_the_library(library):
     letters = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) not in ("Cn", "Co")]
     for at in range(0, len(letters), 400):
         text = "".join(f"a{c}1{c}. {c}" for c in letters[at:at + 400])
-        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(letters[at]))
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(letters[at]))
 
 
 def test_lexicon_is_minimal_and_finds_its_words(tmp_path):

@@ -16,8 +16,9 @@ import hashlib
 import heapq
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from tidepool.session import materialize, work_dir, write_bytes
 #: How byte-level BPE splits a text into the pieces that are merged one by one.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SHORT = 64
+_NEVER = np.iinfo(np.int64).max
 
 
 def _byte_letters() -> dict[str, int]:
@@ -56,33 +58,54 @@ class Vocabulary:
         ids = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.byte_ids = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
+        self.pairs = np.array([a << 32 | b for a, b in self.merges], dtype=np.int64)
+        self.pair_ranks = np.argsort(self.pairs)  # merges come in order of rank
+        self.pairs = self.pairs[self.pair_ranks]
+        self.merged = np.array([new for _, new in self.merges.values()], dtype=np.int64)
+        self.byte_ids = np.array([ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])])
         self.pieces = regex.compile(PIECES)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, word: bytes) -> list[int]:
-        """Token ids of one piece, by its merge rules."""
-        ids = [self.byte_ids[b] for b in word]
-        if len(ids) > _SHORT:
-            return self._merge_long(ids)
-        merges = self.merges
-        while len(ids) > 1:
-            best = min((found for pair in zip(ids, ids[1:]) if (found := merges.get(pair))), default=None)
-            if best is None:
-                break
-            out, i, n = [], 0, len(ids)
-            while i < n:
-                if i + 1 < n and merges.get((ids[i], ids[i + 1])) == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
-        return ids
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of ids; pairs that never merge rank last."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NEVER)
+
+    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of every piece by the merge rules: the first pair of the lowest rank goes first.
+
+        Words of one length advance together, by one merge each at a time, and so stay equally long
+        until no pair of theirs merges any more.
+        """
+        out: list[tuple[int, ...]] = [()] * len(words)
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        for i in np.flatnonzero(lengths > _SHORT):
+            out[i] = tuple(self._merge_long(self.byte_ids[np.frombuffer(words[i], dtype=np.uint8)].tolist()))
+        for length in np.unique(lengths[(lengths > 0) & (lengths <= _SHORT)]):
+            rows = np.flatnonzero(lengths == length)
+            ids = self.byte_ids[np.frombuffer(b"".join([words[i] for i in rows]), dtype=np.uint8)].reshape(-1, length)
+            ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+            while len(rows):
+                merges = ranks.min(axis=1, initial=_NEVER) < _NEVER
+                for i, done in zip(rows[~merges].tolist(), ids[~merges].tolist()):
+                    out[i] = tuple(done)
+                rows, ids, ranks = rows[merges], ids[merges], ranks[merges]
+                if not len(rows):
+                    break
+                line, at = np.arange(len(rows)), ranks.argmin(axis=1)
+                ids[line, at] = self.merged[ranks[line, at]]
+                stays = np.ones(ids.shape, dtype=bool)
+                stays[line, at + 1] = False
+                ids, ranks = ids[stays].reshape(len(rows), -1), ranks[stays[:, 1:]].reshape(len(rows), -1)
+                for left in (at - 1, at):  # the pairs that the new token is part of
+                    inside = (left >= 0) & (left < ranks.shape[1])
+                    i, j = line[inside], left[inside]
+                    ranks[i, j] = self._ranks(ids[i, j], ids[i, j + 1])
+        return out
 
     def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a queue of possible merges, in n log n steps."""
+        """The same for one long word with a queue of possible merges, in n log n steps."""
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         queue = [(*found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := self.merges.get(pair))]
@@ -111,7 +134,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 # --- the lexicon
 
 
-def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
+def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
     """A minimal acyclic transducer from words, in ascending order and without repeats, to id lists.
 
     States are built from the ends of the words backwards: once no later word can pass through a
@@ -236,7 +259,7 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 50_000,
     vocabulary = load_vocabulary(tokenizer_path)
     words = sorted(row["word"].encode() for row in frequent.select("word").toLocalIterator())
     path = work_dir(spark, "lexicon")
-    write_bytes(spark, path, compile_lexicon((w, vocabulary.merge(w)) for w in words))
+    write_bytes(spark, path, compile_lexicon(zip(words, vocabulary.merge(words))))
     spark.sparkContext.addFile(path)
     return path.rsplit("/", 1)[-1]
 
@@ -249,33 +272,34 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None, keep: int = 200_000) -> None:
         self.vocabulary, self.lexicon, self.keep = vocabulary, lexicon, keep
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, Sequence[int]] = {}
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.keep:
             self.known = {}
         new = [w for w in words if w not in self.known]
         raw = [w.encode() for w in new]
-        found = self.lexicon.find(raw) if self.lexicon and new else [None] * len(new)
-        for word, data, ids in zip(new, raw, found):
-            self.known[word] = tuple(self.vocabulary.merge(data) if ids is None else ids)
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; special tokens that it spells out become their own ids."""
-        parts = self.vocabulary.split_special.split(text) if self.vocabulary.split_special else [text]
-        ids: list[int] = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                ids.append(self.vocabulary.special[part])
-                continue
-            pieces = self.vocabulary.pieces.findall(part)
-            unseen = set(pieces).difference(self.known)
-            if unseen:
-                self._learn(set(pieces))
-            known = self.known
-            for piece in pieces:
-                ids.extend(known[piece])
-        return np.array(ids, dtype=np.int32)
+        if self.lexicon:
+            found = self.lexicon.find(raw)
+            self.known.update((w, ids) for w, ids in zip(new, found) if ids is not None)
+            new, raw = [w for w, ids in zip(new, found) if ids is None], [r for r, ids in zip(raw, found) if ids is None]
+        self.known.update(zip(new, self.vocabulary.merge(raw)))
+        self.known.update((token, (i,)) for token, i in self.vocabulary.special.items())
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text in order; special tokens that it spells out are pieces of their own."""
+        find, special = self.vocabulary.pieces.findall, self.vocabulary.split_special
+        parts = special.split(text) if special else [text]
+        return find(text) if len(parts) == 1 else [p for i, part in enumerate(parts) for p in ([part] if i % 2 else find(part))]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text."""
+        pieces = [self._pieces(text) for text in texts]
+        words = set().union(*pieces)
+        if not words <= self.known.keys():
+            self._learn(words)
+        ids_of = self.known.__getitem__
+        return [np.array(list(chain.from_iterable(map(ids_of, p))), dtype=np.int32) for p in pieces]
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = None, id_col: str = "doc_id",
@@ -293,7 +317,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = Non
         for batch in batches:
             at = 0
             for part in portions(batch.column(1), 2 << 20):
-                ids = [encoder.encode(text or "") for text in part.to_pylist()]
+                ids = encoder.encode([text or "" for text in part.to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 sums = [hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids]
                 yield pa.RecordBatch.from_arrays(
