@@ -1,69 +1,25 @@
-"""Bounded-memory estimates: distinct counts and heavy hitters.
+"""Bounded-memory estimates: distinct counts and heavy hitters, each from one pass over the rows.
 
-Distinct counts use Spark's HyperLogLog++ aggregate. Groups whose estimate is small are then
-recounted exactly, so small groups are never off by a hash collision while large groups keep
-the sketch's bounded memory.
-
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., PODS 2012): each partition
-keeps at most ``ceil(1/eps)`` counters while streaming through its Arrow batches, the partition
-summaries are added up by a regular Spark aggregation, and every estimate undercounts by at most
-``eps * N``.
+Both use Spark's built-in mergeable sketches, so only sketches are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str, rsd: float = 0.01,
-                    exact_below: int = 250) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str, log_entries: int = 14) -> DataFrame:
     """Estimated distinct non-null ``value`` per ``keys`` group (null keys form groups).
 
-    With ``rsd = 0.01`` the sketch is within 5% with overwhelming probability; groups whose
-    estimate is under ``exact_below`` are replaced by an exact count over just their rows
-    (found with a semi-join), so groups under 100 distinct values are always exact.
+    A theta sketch keeps up to ``2 ** log_entries`` hashes per group: groups with fewer distinct
+    values are exact, larger ones have a standard error of ``2 ** (-log_entries / 2)`` (0.8%).
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    cond = [df[k].eqNullSafe(small[k]) for k in keys]
-    small_rows = df.join(small, cond, "left_semi")
-    exact = small_rows.groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    cond2 = [est[k].eqNullSafe(exact[k]) for k in keys]
-    joined = est.join(exact, cond2, "left")
-    return joined.select(*[est[k] for k in keys],
-                         F.coalesce(exact["_exact"], est["_est"]).cast("bigint").alias(out))
-
-
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce a counter table to at most ``capacity`` entries, Misra-Gries style: subtract the
-    (capacity+1)-th largest count from all and keep the positive ones."""
-    if len(counts) <= capacity:
-        return counts
-    values = sorted(counts.values(), reverse=True)
-    cut = values[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def _partition_summaries(capacity: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for token, n in batch[column].value_counts(sort=False).items():
-                summary[token] = summary.get(token, 0) + int(n)
-            summary = _misra_gries(summary, capacity)
-        rows = {"item": list(summary.keys()), "n": list(summary.values())}
-        out = pd.DataFrame(rows, columns=["item", "n"]).astype({"n": "int64"})
-        # One extra row carries the partition's item total for the global N.
-        total = pd.DataFrame({"item": [None], "n": [seen]}).astype({"n": "int64"})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarize
+    marked = F.concat(F.lit("="), F.col(value).cast("string"))  # sketches skip empty strings
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(marked, log_entries))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(out))
 
 
 def heavy_hitters(items: DataFrame, column: str, phi: float = 0.001, eps: float = 0.0001,
@@ -71,15 +27,14 @@ def heavy_hitters(items: DataFrame, column: str, phi: float = 0.001, eps: float
     """Items occurring at least ``phi * N`` times, with estimated counts.
 
     Guarantees: every item with count >= ``phi * N`` is returned; none with count below
-    ``(phi - eps) * N``; each estimate lies in ``[count - eps * N, count]``.
-    Null items are not counted.
+    ``(phi - eps) * N``; each estimate lies in ``[count, count + eps * N]``. Null items are not
+    counted. The frequent-items sketch overcounts by at most 3.5 N over its table size, which is
+    above ``tracked``.
     """
-    capacity = math.ceil(1.0 / eps)
-    tagged = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    summaries = tagged.mapInPandas(_partition_summaries(capacity, "item"), "item string, n bigint")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("item").isNull()).agg(F.sum("n")).scalar()
-    threshold = F.lit(phi - eps) * total
-    return merged.where(F.col("item").isNotNull() & (F.col("n") >= threshold)).select(
-        F.col("item").alias(column), F.col("n").alias(out)
-    )
+    tracked = math.ceil(4 / eps)
+    most = min(tracked, math.ceil(1 / (phi - eps)) + 1)  # no more items can be that frequent
+    known = items.where(F.col(column).isNotNull())
+    found = known.agg(F.count(F.lit(1)).alias("total"), F.call_function(
+        "approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"))
+    return found.select("total", F.inline("top").alias("item", "n")).where(F.col("n") >= phi * F.col("total")).select(
+        F.col("item").alias(column), F.col("n").alias(out))

@@ -12,7 +12,7 @@ and mirroring only after the aggregation, so the shuffle carries half the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.tokens import tokens, with_line_term_counts
@@ -193,7 +193,7 @@ def cooccurrence_top_neighbors(lines: DataFrame, k: int = 10,
 
 
 def approx_top_words(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
-    """``token, n_est``: heavy-hitter tokens found with mergeable Misra-Gries summaries."""
+    """``token, n_est``: heavy-hitter tokens found with a frequent-items sketch."""
     return heavy_hitters(_token_column(lines, []), "token", phi=phi, eps=eps, out="n_est")
 
 
@@ -201,8 +201,3 @@ def approx_distinct_tokens(lines: DataFrame, source_col: str = "source") -> Data
     """``source, n_distinct_est``: estimated vocabulary size per source (exact when small)."""
     toks = _token_column(lines, [source_col])
     return approx_distinct(toks, [source_col], "token", "n_distinct_est")
-
-
-def pair_text(w1: Column, w2: Column) -> Column:
-    """A pair key as written in the text outputs: ``(w1,w2)``."""
-    return F.concat(F.lit("("), w1, F.lit(","), w2, F.lit(")"))
