@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tidepool.operators import graph as ops
@@ -56,12 +58,16 @@ def test_pagerank_resumes_to_the_same_ranks(spark, small, scratch):
     graph = spark.read.parquet(f"{small}/link_graph.parquet")
     fresh = normalized(ops.pagerank(graph, 6, f"{scratch}/fresh").collect(), 12)
     ops.pagerank(graph, 3, f"{scratch}/stopped")
-    assert ops.latest_round(spark, f"{scratch}/stopped") == 3
+    assert ops.latest_round(spark, f"{scratch}/stopped")[0] == 3
+    # A round that was being written when the run stopped has files but no success marker.
+    half = f"{scratch}/stopped/round-0004-00000000dead"
+    os.makedirs(half)
+    with open(f"{half}/part-00000", "w", encoding="utf-8") as file:
+        file.write("1\t0.5\t2")
     resumed = normalized(ops.pagerank(graph, 6, f"{scratch}/stopped").collect(), 12)
     assert resumed == fresh
-    # Rounds written by the resumed run are pruned to the latest one.
-    assert [n for n in list_children(spark, f"{scratch}/stopped") if n.startswith("round-")] == [
-        "round-0003", "round-0006"]
+    # The resumed run keeps its latest round and leaves what the stopped run wrote.
+    assert [n[:10] for n in list_children(spark, f"{scratch}/stopped")] == ["round-0003", "round-0004", "round-0006"]
 
 
 def test_two_hop_fixture(spark):

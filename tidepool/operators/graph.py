@@ -8,6 +8,7 @@ neighbors`` with the out-links in link order, repeats kept.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -119,28 +120,26 @@ def pagerank_step(graph: DataFrame) -> DataFrame:
     return _propagate(full.select("node_id", "rank"), full.select("node_id", "neighbors"))
 
 
-def _round_dir(out_dir: str, i: int) -> str:
-    return f"{out_dir.rstrip('/')}/round-{i:04d}"
-
-
-def latest_round(spark, out_dir: str) -> int | None:
-    """Number of the latest completely written round under ``out_dir``, if any."""
+def latest_round(spark, out_dir: str, up_to: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the latest completely written round under ``out_dir``, if any."""
     done = []
     for name in list_children(spark, out_dir):
-        m = re.fullmatch(r"round-(\d+)", name)
-        if m and path_exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS"):
-            done.append(int(m.group(1)))
-    return max(done) if done else None
+        m = re.fullmatch(r"round-(\d+)-[0-9a-f]+", name)
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if m and (up_to is None or int(m[1]) <= up_to) and path_exists(spark, f"{path}/_SUCCESS"):
+            done.append((int(m[1]), path))
+    return max(done, default=None)
 
 
 def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = True) -> DataFrame:
     """Undamped PageRank for ``iterations`` rounds, written round by round.
 
-    Each round's ranked graph is written to ``out_dir/round-NNNN`` as adjacency text and the
-    next round reads its ranks back from there, which cuts the lineage and makes every round
-    durable. With ``resume``, a run finds the latest complete round in ``out_dir`` and carries
-    on from it, giving the same final ranks. Rounds written by this run are removed once the
-    following round is complete, so only the latest stays. Links stay cached between rounds.
+    Each round's ranked graph is written to a new folder ``out_dir/round-NNNN-<id>`` as adjacency
+    text and the next round reads its ranks back from there, which cuts the lineage and makes every
+    round durable. With ``resume``, a run finds the latest complete round in ``out_dir`` and carries
+    on from it, giving the same final ranks; a round that was being written when a run stopped is
+    ignored and written anew. Rounds written by this run are removed once the following round is
+    complete; those of other runs are never touched. Links stay cached between rounds.
 
     Returns the final ``node_id, rank, neighbors`` (zero rounds: the completed input graph).
     """
@@ -154,22 +153,17 @@ def pagerank(graph: DataFrame, iterations: int, out_dir: str, resume: bool = Tru
     n_parts = shuffle_partitions(spark)
     links = full.select("node_id", "neighbors").repartition(n_parts, "node_id").persist(
         StorageLevel.MEMORY_AND_DISK)
-    start = latest_round(spark, out_dir) if resume else None
-    if start is not None and start > iterations:
-        start = None
-    if start is None:
-        ranks, done = full.select("node_id", "rank"), 0
-    else:
-        ranks, done = read_ranks(spark, _round_dir(out_dir, start), id_type), start
-    written_here: list[int] = []
+    done, path = (latest_round(spark, out_dir, iterations) if resume else None) or (0, None)
+    ranks = read_ranks(spark, path, id_type) if path else full.select("node_id", "rank")
+    own = None  # the latest round that this run has written
     try:
         for i in range(done + 1, iterations + 1):
-            write_adjacency(_propagate(ranks, links), _round_dir(out_dir, i))
-            written_here.append(i)
-            for old in written_here[:-1]:
-                remove_owned(spark, _round_dir(out_dir, old))
-            written_here = written_here[-1:]
-            ranks = read_ranks(spark, _round_dir(out_dir, i), id_type)
+            path = f"{out_dir.rstrip('/')}/round-{i:04d}-{uuid.uuid4().hex[:12]}"
+            write_adjacency(_propagate(ranks, links), path)
+            if own:
+                remove_owned(spark, own)
+            own = path
+            ranks = read_ranks(spark, path, id_type)
     finally:
         links.unpersist()
-    return read_adjacency(spark, _round_dir(out_dir, iterations), id_type)
+    return read_adjacency(spark, path, id_type)
