@@ -144,14 +144,92 @@ def test_compaction_restarts_without_rewriting(spark, small, scratch):
     assert first["strings"][0] == sj.latest_values(spark, small).count()
 
 
+def test_large_increments_around_a_set(spark):
+    big = str(9 * 10**18)
+    log = _log(spark, [("c", "INCRBY", None, big, None), ("c", "SET", None, "0", None), ("c", "INCRBY", None, big, None),
+                       ("c", "INCRBY", None, big, None), ("c", "INCRBY", None, "-" + big, None)])
+    assert [r.counter for r in ops.running_counters(log).orderBy("seq").collect()] == [int(big), 0, int(big), None, int(big)]
+    for block in (1, 2, 100):
+        assert [tuple(r) for r in ops.counter_values(log, block).collect()] == [("c", int(big), 5)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_counters_summed_in_short_stretches(spark, request, which):
+    log = spark.read.parquet(f"{request.getfixturevalue(which)}/kv_commands.parquet")
+    assert normalized(ops.counter_values(log, 7).collect()) == normalized(ops.counter_values(log).collect())
+
+
+def test_commands_are_picked_before_copies_are_dropped(spark, small):
+    log = spark.read.parquet(f"{small}/kv_commands.parquet")
+    for table in (ops.counter_parts(log), ops.quarantine(log)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.rindex("Filter") > plan.rindex("Aggregate [cmd_id")
+
+
+def replay_reads(commands, reads):
+    """Reply of every read, by applying both logs one command at a time."""
+    strings, lists, hashes, sets, replies, seen = {}, {}, {}, {}, {}, set()
+    whole = [(*c, 0, -1) for c in commands]
+    for cmd_id, seq, key, op, field, value, score, start, stop in sorted(whole + reads, key=lambda r: r[1]):
+        if cmd_id in seen:
+            continue
+        seen.add(cmd_id)
+        op = op.upper()
+        if op == "SET":
+            strings[key] = (value, _as_int(value))
+        elif op in ("INCR", "INCRBY"):
+            text, number = strings.get(key, (None, 0))
+            delta = 1 if op == "INCR" else _as_int(value) or 0
+            strings[key] = (text, None) if number is None else (str(number + delta), number + delta)
+        elif op == "LPUSH" and value is not None:
+            lists.setdefault(key, []).insert(0, value)
+        elif op == "LPOP" and lists.get(key):
+            lists[key].pop(0)
+        elif op == "HSET" and field is not None:
+            hashes.setdefault(key, {})[field] = value
+        elif op == "ZADD" and field is not None and score is not None:
+            sets.setdefault(key, {})[field] = score
+        elif op == "GET":
+            replies[cmd_id] = strings.get(key, (None,))[0]
+        elif op == "HGET":
+            replies[cmd_id] = hashes.get(key, {}).get(field)
+        elif op == "HGETALL":
+            replies[cmd_id] = dict(hashes.get(key, {}))
+        elif op in ("LRANGE", "ZRANGE"):
+            held = sets.get(key, {})
+            items = lists.get(key, []) if op == "LRANGE" else sorted(held, key=lambda m: (held[m], m.encode()))
+            if start is None or stop is None:
+                replies[cmd_id] = None
+            else:
+                first, last = (max(start + len(items), 0) if start < 0 else start), (stop + len(items) if stop < 0 else stop)
+                replies[cmd_id] = items[first:last + 1] if last >= first else []
+    return replies
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_read_replies_equal_a_sequential_replay(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    commands = duck_rows(tables_dir, "SELECT cmd_id, seq, key, op, field, value, score FROM kv_commands")
+    reads = duck_rows(tables_dir, f"SELECT cmd_id, seq, key, op, field, NULL, NULL, start, stop FROM '{tables_dir}/kv_reads.parquet'")
+    want = replay_reads([tuple(r) for r in commands], [tuple(r) for r in reads])
+    rows = sj.read_command_replies(spark, tables_dir).collect()
+    got = {r.cmd_id: {"HGETALL": r.fields, "LRANGE": r["items"], "ZRANGE": r["items"]}.get(r.op.upper(), r.reply) for r in rows}
+    assert len(rows) == len(got) == len(want)
+    assert {k: (v, want[k]) for k, v in got.items() if v != want[k]} == {}
+
+
 def test_read_replies_follow_the_log(spark):
     log = _log(spark, [("s", "GET", None, None, None), ("s", "SET", None, "a", None), ("s", "GET", None, None, None),
                        ("c", "INCR", None, None, None), ("c", "GET", None, None, None),
                        ("h", "HSET", "f", "1", None), ("h", "HGET", "f", None, None), ("h", "HGET", "g", None, None),
                        ("h", "HGETALL", None, None, None), ("h", "HSET", "g", "2", None), ("h", "HSET", "f", "3", None),
                        ("h", "HGETALL", None, None, None), ("e", "HGETALL", None, None, None),
-                       ("s", "INCR", None, None, None), ("s", "GET", None, None, None)])
+                       ("s", "INCR", None, None, None), ("s", "GET", None, None, None),
+                       ("s", "HSET", "", "b", None), ("s", "GET", None, None, None), ("s", "HGET", "", None, None),
+                       ("q", "LPOP", None, None, None), ("q", "LPUSH", None, "x", None), ("q", "LPUSH", None, "y", None),
+                       ("q", "LRANGE", None, None, None), ("z", "ZADD", "m", None, 2.0), ("z", "ZADD", "n", None, 1.0),
+                       ("z", "ZRANGE", None, None, None)])
     got = {r.seq: (r.reply, r.fields) for r in ops.get_replies(log).collect()}
     assert got == {1: (None, None), 3: ("a", None), 5: ("1", None), 7: ("1", None), 8: (None, None),
                    9: ("{f=1}", {"f": "1"}), 12: ("{f=3, g=2}", {"f": "3", "g": "2"}), 13: ("{}", {}),
-                   15: ("a", None)}
+                   15: ("a", None), 17: ("a", None), 18: ("b", None), 22: ("[y, x]", None), 25: ("[n, m]", None)}

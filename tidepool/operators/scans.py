@@ -76,7 +76,9 @@ def keyed_scan(chunked: DataFrame, keys: list[str], order: list[Column], scans:
     """
     key = "_scan_key"
     out = chunked.withColumn(key, F.struct(*keys))
-    for scan in scans:
+    for number, scan in enumerate(scans):
+        if number:  # every scan reads its input twice: keep the earlier ones from running again
+            out = materialize(out, "scan")
         ordering = [o.desc() for o in order] if scan.backward else [o.asc() for o in order]
         end = Window.currentRow if scan.inclusive else -1
         local_w = Window.partitionBy(key, CHUNK).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)

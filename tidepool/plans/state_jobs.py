@@ -151,8 +151,8 @@ FROM commands GROUP BY key
 
 
 def read_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reply each logged GET, HGET and HGETALL received at its place in the log."""
-    return ops.get_replies(tables.kv_commands(spark, tables_dir))
+    """The reply that each read (GET, LRANGE, ZRANGE, HGET, HGETALL) of both logs received at its place in them."""
+    return ops.get_replies(tables.kv_commands(spark, tables_dir), tables.read_table(spark, tables_dir, "kv_reads"))
 
 
 STATE_TABLES = ("strings", "counters", "lists", "sorted_sets", "hashes", "quarantine")
@@ -162,12 +162,14 @@ def compact_state(log: DataFrame, out_dir: str) -> DataFrame:
     """Compact a command log into the five state tables plus the quarantine table, as Parquet
     folders under ``out_dir``.
 
-    Each table is written whole into a fresh attempt folder; a table that already has a
-    completed attempt is kept, so a stopped run restarts where it stopped and nothing written
-    earlier is removed. Returns one row per table with its row and key counts, read from the
-    written tables.
+    Each table is written whole into a fresh attempt folder, named after the commands in the log; a
+    table with a completed attempt for the same commands is kept, so a stopped run restarts where it
+    stopped, a longer log is compacted anew, and nothing written earlier is removed. Returns one row
+    per table with its row and key counts, read from the written tables.
     """
     spark = log.sparkSession
+    n, ids = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64("cmd_id").cast("decimal(38,0)"))).first()
+    mark = f"{n}-{int(ids or 0) % (1 << 64):016x}"
     builders = {
         "strings": lambda: ops.latest_values(log),
         "counters": lambda: ops.counter_values(log),
@@ -179,11 +181,12 @@ def compact_state(log: DataFrame, out_dir: str) -> DataFrame:
     summaries = []
     for name in STATE_TABLES:
         folder = f"{out_dir.rstrip('/')}/{name}"
-        done = [a for a in list_children(spark, folder) if path_exists(spark, f"{folder}/{a}/_SUCCESS")]
+        done = [a for a in list_children(spark, folder)
+                if a.startswith(f"{mark}-") and path_exists(spark, f"{folder}/{a}/_SUCCESS")]
         if done:
             path = f"{folder}/{done[0]}"
         else:
-            path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+            path = f"{folder}/{mark}-{uuid.uuid4().hex[:12]}"
             builders[name]().write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         summaries.append(written.agg(

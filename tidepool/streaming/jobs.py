@@ -104,57 +104,56 @@ def latest_values(spark: SparkSession, log_path: str, state_dir: str, max_files:
 
 
 class _CounterBatches:
-    """``foreachBatch`` step for counters: keep every counter command, then recompute the
-    counters of the keys the batch touched from their full history, so a late command takes
-    effect at its place in ``seq`` order.
+    """``foreachBatch`` step for counters: keep every counter command, then sum up anew the
+    stretches of the log that the batch has commands in, for the keys it touched.
 
-    The history is partitioned by a hash bucket of the key, and a batch reads only the buckets
-    of the keys it touched (the bucket list is at most ``buckets`` numbers), so a batch that
-    touches few keys reads a small part of the history.
+    The history has one folder per stretch of ``block`` places in the log. New commands mostly
+    belong to the latest one, so a batch reads what is recent and the stretches of its late rows.
+    A batch that runs again appends its commands again; copies are dropped when they are summed.
     """
 
-    def __init__(self, history: str, table: KeyedChangelog, buckets: int = 64):
+    def __init__(self, history: str, table: KeyedChangelog, block: int):
         self.history = history.rstrip("/")
         self.table = table
-        self.buckets = buckets
+        self.block = block
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        bucket = F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
         cmds = batch.where(F.upper("op").isin("SET", "INCR", "INCRBY")).select(
-            "cmd_id", "seq", "key", "op", "value", bucket.alias("bucket"))
-        cmds.write.partitionBy("bucket").mode("errorifexists").parquet(
-            f"{self.history}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}")
-        touched_buckets = [r.bucket for r in cmds.select("bucket").distinct().collect()]
-        history = spark.read.option("basePath", self.history).parquet(self.history)
-        relevant = history.where(F.col("bucket").isin(touched_buckets)).select(
-            "cmd_id", "seq", "key", "op", "value")
-        affected = relevant.join(cmds.select("key").distinct(), "key", "left_semi")
-        self.table.write_batch(state_ops.counter_values(affected), batch_id)
+            "cmd_id", "seq", "key", "op", "value", F.floor(F.col("seq") / self.block).alias("block"))
+        touched = [r.block for r in cmds.select("block").distinct().collect()]  # one number per folder
+        if touched:
+            cmds.write.partitionBy("block").mode("append").parquet(self.history)
+            history = spark.read.schema(cmds.drop("block").schema).parquet(*[f"{self.history}/block={b}" for b in touched])
+            changed = cmds.select("key", "block").distinct()
+            self.table.write_batch(
+                state_ops.counter_parts(history, self.block).join(changed, ["key", "block"], "left_semi"), batch_id)
         batch.unpersist()
 
 
-def counter_values(spark: SparkSession, log_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def counter_values(spark: SparkSession, log_path: str, state_dir: str, max_files: int | None = None,
+                   block: int = state_ops.BLOCK) -> DataFrame:
     """``key, counter, last_seq`` over a stream of commands, with late and replayed rows.
 
     A late SET must reset the counter before the increments that follow it in ``seq`` order,
-    which no running total can undo; each batch therefore appends its counter commands to a
-    history table and recomputes only the keys it touched, with the batch operator (copies of
-    a command are applied once there).
+    which no running total can undo. The state table therefore holds each counter in parts, one per
+    stretch of ``block`` places in the log: its last SET there and the sum of the increments after
+    it. A late command changes the part of its own stretch only; reading the table adds up the parts.
     """
     log = _source(spark, log_path, _schema_of(spark, log_path), max_files)
-    table = KeyedChangelog(f"{state_dir}/table", ["key"], T.StructType([
-        T.StructField("key", T.StringType()), T.StructField("counter", T.LongType()),
-        T.StructField("last_seq", T.LongType())]))
-    step = _CounterBatches(f"{state_dir}/history", table)
+    last_set = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedChangelog(f"{state_dir}/table", ["key", "block"], T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("block", T.LongType()), T.StructField("last_set", last_set),
+        T.StructField("added", T.DecimalType(38, 0)), T.StructField("last_seq", T.LongType())]))
+    step = _CounterBatches(f"{state_dir}/history", table, block)
     query = (
         log.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(step).trigger(availableNow=True)
         .queryName(f"counter_values_{uuid.uuid4().hex[:8]}").start()
     )
     query.awaitTermination()
-    return table.latest(spark)
+    return state_ops.counters_from_parts(table.latest(spark))
 
 
 def new_state_dir(spark: SparkSession, name: str) -> str:
