@@ -74,6 +74,31 @@ def test_approx_top_words_default_parameters(spark, small):
     assert all(abs(exact[t] - e) <= 0.0001 * total for t, e in got.items())
 
 
+def test_heavy_hitters_with_more_items_than_are_tracked(spark):
+    from tidepool.operators.approx import heavy_hitters
+    # 300,000 different items that occur once each, and three frequent ones.
+    items = spark.range(300_000).select(F.concat(F.lit("rare"), "id").alias("item")).union(
+        spark.range(60_000).select(F.element_at(F.array(*map(F.lit, "aabbbc")), (F.col("id") % 6 + 1).cast("int"))))
+    exact, total = {"a": 20_000, "b": 30_000, "c": 10_000}, 360_000
+    got = {r.item: r.n_est for r in heavy_hitters(items, "item", 0.02, 0.001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.001 * total for k, n in exact.items())
+    assert heavy_hitters(items.where("item IS NULL"), "item").collect() == []
+    plan = heavy_hitters(items, "item")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "MapInPandas" not in plan
+
+
+def test_distinct_estimates_of_small_large_and_null_groups(spark):
+    from tidepool.operators.approx import approx_distinct
+    rows = spark.range(200_000).select(F.lit("large").alias("g"), F.col("id").cast("string").alias("v")).union(
+        spark.range(500).select(F.lit("small"), (F.col("id") % 99).cast("string"))).union(
+        spark.range(5).select(F.lit("nulls"), F.lit(None).cast("string"))).union(
+        spark.range(5).select(F.lit(None).cast("string"), F.lit("")))
+    got = {r.g: r.n for r in approx_distinct(rows, ["g"], "v", "n").collect()}
+    assert (got["small"], got["nulls"], got[None]) == (99, 0, 1)
+    assert abs(got["large"] - 200_000) <= 0.05 * 200_000
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_approx_distinct_tokens_per_source(spark, request, which):
     tables_dir = request.getfixturevalue(which)

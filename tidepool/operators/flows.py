@@ -65,7 +65,7 @@ def connections_per_client(flows: DataFrame) -> DataFrame:
 
 def connections_excluding_port(flows: DataFrame, port: int = 5590) -> DataFrame:
     """Connections per client IP after leaving out one client port (and unknown ports)."""
-    return connections_per_client(exclude_client_port(flows.select("ip_c", "port_c"), port))
+    return connections_per_client(exclude_client_port(project_endpoints(flows), port))
 
 
 def count_matching_connections(flows: DataFrame, column: str = "ssl_server_hello",
@@ -104,13 +104,13 @@ def top_uploader_largest_flow(flows: DataFrame, k: int = 100) -> DataFrame:
     """For each of the top ``k`` uploaders, its largest upload and that upload's share.
 
     ``ip_c, up_bytes, max_flow_bytes, pct_of_client, pct_of_all``: the sum and maximum come
-    from one aggregation (no join back to the flows); the grand total of uploads is a scalar
-    subquery over the same per-client aggregate, whose shuffle Spark reuses.
+    from one aggregation (no join back to the flows); the grand total of uploads is a plain sum
+    over one column.
     """
     per_client = flows.groupBy("ip_c").agg(
         F.sum(UP).alias("up_bytes"), F.max(UP).alias("max_flow_bytes")
     )
-    grand_total = per_client.agg(F.sum("up_bytes")).scalar()
+    grand_total = flows.agg(F.sum(UP)).scalar()
     top = per_client.orderBy(*_upload_order()).limit(k)
     return top.select(
         "ip_c",

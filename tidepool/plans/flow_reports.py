@@ -13,7 +13,7 @@ from tidepool.sources.sinks import write_key_value_text
 
 
 def connections_per_client(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           num_parts: int = 8) -> DataFrame:
+                           num_parts: int | None = None) -> DataFrame:
     """Connections per client IP, also written as ``ip_c TAB n`` text part files."""
     counts = materialize(ops.connections_per_client(tables.flows(spark, tables_dir)))
     write_key_value_text(counts, out_dir or work_dir(spark, "connections_per_client"), ["ip_c"], ["n"],

@@ -27,7 +27,7 @@ pairs AS (
 totals AS (SELECT w1, CAST(sum(n) AS BIGINT) AS total FROM pairs GROUP BY w1)"""
 
 
-def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None, num_parts: int = 8) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None, num_parts: int | None = None) -> DataFrame:
     """Token counts over the corpus, also written as ``token TAB n`` text, hashed by token into
     ``num_parts`` parts and sorted within each."""
     counts = materialize(ops.word_count(tables.text_lines(spark, tables_dir)))
@@ -89,7 +89,7 @@ SELECT rank, token, n FROM r WHERE rank <= 100
 
 
 def cooccurrence_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       num_parts: int = 8) -> DataFrame:
+                       num_parts: int | None = None) -> DataFrame:
     """The co-occurrence matrix in pairs form, also written as ``(w1,w2) TAB n`` text hashed by
     the pair into ``num_parts`` parts."""
     pairs = materialize(ops.cooccurrence_pairs(tables.text_lines(spark, tables_dir)))
@@ -139,7 +139,7 @@ COOCCURRENCE_MARGINALS_SQL = f"WITH {_LINE_COUNTS} SELECT w1, total FROM totals
 
 
 def relative_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       num_parts: int = 8) -> DataFrame:
+                       num_parts: int | None = None) -> DataFrame:
     """Pair counts over row sums, also written as ``(w1,w2) TAB rel_freq`` text with each
     ``w1`` in one part and lines sorted by ``w1`` then ``w2``."""
     rf = materialize(ops.relative_frequency(tables.text_lines(spark, tables_dir)))
@@ -147,7 +147,7 @@ def relative_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rf
 
 
-def _export_sorted(rf: DataFrame, path: str, num_parts: int) -> None:
+def _export_sorted(rf: DataFrame, path: str, num_parts: int | None) -> None:
     line = tab_line(render_pair("w1", "w2"), F.col("rel_freq").cast("string"))
     write_clustered_sorted(rf, path, line, ["w1"], ["w1", "w2"], num_parts)
 
@@ -160,7 +160,7 @@ FROM pairs p JOIN totals t ON p.w1 = t.w1
 
 
 def secondary_sort_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          num_parts: int = 8) -> DataFrame:
+                          num_parts: int | None = None) -> DataFrame:
     """The relative-frequency matrix exported as text parts clustered by ``w1`` and sorted by
     ``w1, w2`` within each part; returns the exported rows."""
     return relative_frequency(spark, tables_dir, out_dir or work_dir(spark, "secondary_sort_export"), num_parts)

@@ -1,8 +1,8 @@
 """Session-level helpers: where durable intermediate output goes, and reliable checkpoints.
 
 Jobs that must survive executor loss cut their lineage by writing to the shared folder the
-cluster names in ``spark.checkpoint.dir``. The folder is read from the session; only when
-it is unset (a laptop or a test run) is a private temporary folder chosen and set.
+cluster names in ``spark.checkpoint.dir``. The folder is read from the session. Where it is unset,
+a local session gets a private temporary folder and a cluster a folder in its default file system.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, setting a private one only if none is set."""
+    """The session's reliable checkpoint folder, setting one only if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,11 +23,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tidepool-checkpoints-")
+        configured = _default_root(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def _default_root(spark: SparkSession) -> str:
+    """A new folder that all executors of this session can reach."""
+    sc = spark.sparkContext
+    if sc.master.split("[")[0] == "local":
+        return tempfile.mkdtemp(prefix="tidepool-checkpoints-")
+    fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{fs.getHomeDirectory()}/tidepool-checkpoints-{uuid.uuid4().hex[:12]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's durable output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.scans import keyed_row_number
+from tidepool.session import materialize
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +29,15 @@ def number_lines(lines: DataFrame, file_col: str, order: list[str]) -> DataFrame
 def line_range(lines: DataFrame, first: int, last: int, file_col: str = "source",
                order: list[str] | None = None) -> DataFrame:
     """``source, line_no, line`` for lines numbered ``first..last`` (inclusive, 0-based) in
-    every file. A negative ``first`` counts as 0; ``last < first`` selects nothing."""
-    lo = max(first, 0)
-    numbered = number_lines(lines, file_col, order or ["byte_offset"])
-    picked = numbered.where(F.col("line_no").between(lo, last))
-    return picked.select(F.col(file_col).alias("source"), "line_no", "line")
+    every file. A negative ``first`` counts as 0; ``last < first`` selects nothing.
+
+    Only the ``order`` columns, which must identify a line of its file, are shuffled to number the
+    lines; the text is joined to the few that are picked."""
+    order = order or ["byte_offset"]
+    numbered = number_lines(lines.select(file_col, *order), file_col, order)
+    picked = materialize(numbered.where(F.col("line_no").between(max(first, 0), last)), "line-numbers")
+    same = [lines[c].eqNullSafe(picked[c]) for c in (file_col, *order)]
+    return lines.join(picked, same).select(lines[file_col].alias("source"), picked["line_no"], lines["line"])
 
 
 def read_line_range(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
@@ -47,4 +52,6 @@ def read_line_range(spark: SparkSession, path: str, first: int, last: int) -> Da
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    return line_range(raw, first, last, "source", ["_block", "_pos"])
+    # Positions come from this scan alone, so the text has to travel with them.
+    return number_lines(raw, "source", ["_block", "_pos"]).where(
+        F.col("line_no").between(max(first, 0), last)).select("source", "line_no", "line")
