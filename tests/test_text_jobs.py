@@ -15,6 +15,8 @@ CASES = [
     ("line_term_counts", tj.line_term_counts, tj.LINE_TERM_COUNTS_SQL, "line_id bigint, token string, n bigint"),
     ("word_count_by_source", tj.word_count_by_source, tj.WORD_COUNT_BY_SOURCE_SQL,
      "source string, token string, n bigint"),
+    ("source_keywords", tj.source_keywords, tj.SOURCE_KEYWORDS_SQL,
+     "source string, rank int, token string, n bigint, score double"),
     ("top_words", tj.top_words, tj.TOP_WORDS_SQL, "rank int, token string, n bigint"),
     ("cooccurrence_pairs", tj.cooccurrence_pairs, tj.COOCCURRENCE_PAIRS_SQL, "w1 string, w2 string, n bigint"),
     ("cooccurrence_stripes", tj.cooccurrence_stripes, tj.COOCCURRENCE_STRIPES_SQL,

@@ -49,6 +49,24 @@ def word_count_by_source(lines: DataFrame, source_col: str = "source") -> DataFr
     )
 
 
+def source_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``source, rank, token, n, score``: the ``k`` tokens with the highest tf-idf in each source.
+
+    ``counts`` has ``source, token, n`` and is read three times. The score is
+    n * ln(sources / sources with the token), to 6 decimals; ties go to the smaller token.
+    """
+    n_sources = counts.select("source").distinct().count()
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    best = Window.partitionBy("source").orderBy(F.col("score").desc(), F.col("token").asc())
+    return (
+        counts.join(spread, "token")
+        .withColumn("score", F.round(F.col("n") * F.ln(F.lit(float(n_sources)) / F.col("_df")), 6))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("source", "rank", "token", "n", "score")
+    )
+
+
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     """``rank, token, n``: the ``k`` most frequent tokens (ties by token in code-point order)."""
     order = [F.col("n").desc(), F.col("token").asc()]

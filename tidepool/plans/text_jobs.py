@@ -75,6 +75,21 @@ FROM (SELECT source, unnest({_TOKENS}) AS token FROM text_lines) GROUP BY source
 """
 
 
+def source_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tokens that set each source file apart most from the others, by tf-idf."""
+    return ops.source_keywords(materialize(word_count_by_source(spark, tables_dir), "source-counts"), k)
+
+
+SOURCE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_SOURCE_SQL}),
+d AS (SELECT token, count(*) AS df FROM c GROUP BY token),
+s AS (SELECT source, token, n, round(n * ln((SELECT count(DISTINCT source) FROM c) / df), 6) AS score
+      FROM c JOIN d USING (token)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY score DESC, token ASC) AS INTEGER) AS rank FROM s)
+SELECT source, rank, token, n, score FROM r WHERE rank <= 10
+"""
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens."""
     return ops.top_words(tables.text_lines(spark, tables_dir), k)
