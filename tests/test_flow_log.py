@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import flow_reports as fr
 from tidepool.sources.flow_log import FLOW_COLUMNS, FLOW_SCHEMA, flow_log_text, parse_flow_lines
-from tests.oracle import normalized
+from tests.oracle import assert_same, normalized
 
 
 def test_schema_shape():
@@ -48,3 +49,11 @@ def test_registered_parse_keeps_every_data_line(spark, small):
     data = lines.where(~F.trim("line").startswith("#") & (F.length(F.trim("line")) > 0))
     assert parsed.count() == data.count()
     assert parsed.columns[:2] == ["log_file", "line_no"] and len(parsed.columns) == 115
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_faulty_lines_match_duckdb_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    found = fr.flow_log_quality(spark, tables_dir)
+    assert found.count() > 0
+    assert_same(found, tables_dir, fr.FLOW_LOG_QUALITY_SQL)

@@ -8,7 +8,7 @@ from tidepool.operators import approx
 from tidepool.operators import flows as ops
 from tidepool.plans import tables
 from tidepool.session import materialize, work_dir
-from tidepool.sources.flow_log import parse_flow_lines
+from tidepool.sources.flow_log import FLOW_SCHEMA, faulty_flow_lines, parse_flow_lines
 from tidepool.sources.sinks import write_key_value_text
 
 
@@ -273,3 +273,29 @@ def tstat_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     line number: header and blank lines dropped, unparsable fields null."""
     lines = tables.read_table(spark, tables_dir, "tstat_lines").select("log_file", "line_no", "line")
     return parse_flow_lines(lines)
+
+
+def flow_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log lines that loading would damage, and why; their text is kept in the written quarantine table."""
+    lines = tables.read_table(spark, tables_dir, "tstat_lines").select("line_id", "log_file", "line_no", "line")
+    return materialize(faulty_flow_lines(lines), "flow-log-quarantine").drop("line")
+
+
+_INTEGER_COLUMNS = {
+    kind: ", ".join(str(i) for i, f in enumerate(FLOW_SCHEMA.fields, 1) if f.dataType.simpleString() == kind)
+    for kind in ("int", "bigint")
+}
+FLOW_LOG_QUALITY_SQL = f"""
+WITH l AS (SELECT line_id, log_file, line_no, string_split(line, ' ') AS f FROM tstat_lines
+           WHERE line NOT LIKE '#%' AND regexp_matches(line, '\\S')),
+x AS (SELECT line_id, unnest(f) AS v, unnest(range(1, 114)) AS i FROM l WHERE len(f) = 113),
+b AS (SELECT line_id, min(i) AS i FROM x
+      WHERE v NOT IN ('', '-') AND (
+        (i IN ({_INTEGER_COLUMNS["int"]}) AND (NOT regexp_full_match(v, '-?[0-9]+') OR TRY_CAST(v AS INTEGER) IS NULL))
+        OR (i IN ({_INTEGER_COLUMNS["bigint"]}) AND (NOT regexp_full_match(v, '-?[0-9]+') OR TRY_CAST(v AS BIGINT) IS NULL)))
+      GROUP BY line_id)
+SELECT line_id, log_file, line_no, CAST(len(f) AS INTEGER) AS n_fields,
+       CASE WHEN len(f) < 113 THEN 'too_few_fields' WHEN len(f) > 113 THEN 'too_many_fields' ELSE 'not_integer' END AS reason,
+       {[f.name for f in FLOW_SCHEMA.fields]}[i] AS bad_column
+FROM l LEFT JOIN b USING (line_id) WHERE len(f) <> 113 OR i IS NOT NULL
+"""

@@ -111,6 +111,37 @@ def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return rows.select(*keep, *typed)
 
 
+def faulty_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The log lines that would lose values when parsed, with ``n_fields``, ``reason`` and ``bad_column``.
+
+    ``reason`` is ``too_few_fields``, ``too_many_fields`` or ``not_integer``: a field of an integer
+    column, the first of which ``bad_column`` names, is neither missing (empty or ``-``) nor a whole
+    number within the column's type. Every single space separates two fields. Header lines and
+    blank lines are not at fault.
+    """
+    line, fields = F.col(line_col), F.col("_fields")
+    names = F.array(*[F.lit(f.name) for f in FLOW_SCHEMA.fields])
+    kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in FLOW_SCHEMA.fields])
+
+    def fault(field, i):
+        number = F.when(F.get(kinds, i) == "int", field.try_cast("int")).otherwise(field.try_cast("bigint"))
+        whole = field.rlike(r"\A-?[0-9]+\z") & number.isNotNull()
+        return F.when(F.get(kinds, i).isin("int", "bigint") & ~(field.isin("", "-") | whole), F.get(names, i))
+
+    width = len(FLOW_COLUMNS)
+    return (
+        lines.where(~line.startswith("#") & line.rlike(r"\S"))
+        .withColumn("_fields", F.split(line, " ", -1)).withColumn("n_fields", F.size("_fields"))
+        .withColumn("bad_column", F.when(F.col("n_fields") == width, F.get(
+            F.filter(F.transform(fields, fault), lambda name: name.isNotNull()), F.lit(0))))
+        .withColumn("reason", F.when(F.col("n_fields") < width, "too_few_fields")
+                    .when(F.col("n_fields") > width, "too_many_fields")
+                    .when(F.col("bad_column").isNotNull(), "not_integer"))
+        .where(F.col("reason").isNotNull())
+        .select(*lines.columns, "n_fields", "reason", "bad_column")
+    )
+
+
 def read_flow_log(spark: SparkSession, path: str) -> DataFrame:
     """Typed flows from flow-log text files (a file, folder or glob)."""
     return parse_flow_lines(spark.read.text(path).withColumnRenamed("value", "line"))
