@@ -39,6 +39,10 @@ CASES = [
      "ssl_server_hello string, n_flows bigint, n_clients bigint"),
     ("hourly_client_traffic", fr.hourly_client_traffic, fr.HOURLY_CLIENT_TRAFFIC_SQL,
      "ip_c string, hour timestamp, n_flows bigint, up_bytes bigint, down_bytes bigint"),
+    ("client_sessions", fr.client_sessions, fr.CLIENT_SESSIONS_SQL,
+     "ip_c string, start_ms double, last_start_ms double, n_flows bigint, up_bytes bigint, down_bytes bigint"),
+    ("peak_concurrent_connections", fr.peak_concurrent_connections, fr.PEAK_CONCURRENT_CONNECTIONS_SQL,
+     "ip_c string, peak bigint, peak_at_ms double"),
     ("client_min_window_distribution", fr.client_min_window_distribution,
      fr.CLIENT_MIN_WINDOW_DISTRIBUTION_SQL, "win_min_c int, n bigint, pct double"),
 ]
@@ -89,6 +93,30 @@ def test_hand_worked_flows(spark):
                        "C": (0, 0, None, 0.0)}
 
 
+def test_sessions_and_peaks_at_their_limits(spark):
+    from tidepool.operators import flows as ops
+    nan, gap = float("nan"), 1_800_000.0
+    # Made-up connections: gaps of just the limit and a little more, touching and repeated connections, unusable times.
+    rows = [("A", 0.0, 10.0, 1, None), ("A", gap, 5.0, 2, None), ("A", 2 * gap + 0.25, 5.0, None, 7), ("A", nan, 1.0, 9, 9),
+            ("B", 100.0, 50.0, 1, 1), ("B", 150.0, 0.0, 1, 1), ("B", 150.0, 0.0, 1, 1), ("B", 151.0, -1.0, 1, 1),
+            ("B", 200.0, 5.0, 1, 1), ("B", 201.0, 5.0, 1, 1), ("B", 202.0, 5.0, 1, 1), (None, 1.0, 1.0, 1, 1), ("C", None, 1.0, 1, 1)]
+    flows = spark.createDataFrame(rows, "ip_c string, first_time_abs double, completion_time double, "
+                                        "unique_bytes_c bigint, unique_bytes_s bigint")
+    assert sorted(map(tuple, ops.client_sessions(flows).collect())) == [
+        ("A", 0.0, gap, 2, 3, None), ("A", 2 * gap + 0.25, 2 * gap + 0.25, 1, None, 7), ("B", 100.0, 202.0, 7, 7, 7)]
+    assert sorted(map(tuple, ops.peak_concurrent_connections(flows).collect())) == [("A", 1, 0.0), ("B", 3, 150.0)]
+
+
+def test_one_busy_client_is_spread_over_stretches(spark):
+    from pyspark.sql import functions as F
+    from tidepool.operators import flows as ops
+    # Made-up connections of one client: one starts every ms and stays open for 99 ms, with 5 more at ms 7000.
+    flows = spark.range(10_005).select(
+        F.lit("A").alias("ip_c"), F.when(F.col("id") < 10_000, F.col("id")).otherwise(7000).cast("double").alias("first_time_abs"),
+        F.lit(99.0).alias("completion_time"))
+    assert [tuple(r) for r in ops.peak_concurrent_connections(flows).collect()] == [("A", 105, 7000.0)]
+
+
 def test_akamai_match_spans_line_breaks(spark):
     from pyspark.sql import functions as F
     from tidepool.operators import flows as ops

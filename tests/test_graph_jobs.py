@@ -17,6 +17,7 @@ CASES = [
     ("node_degrees", gj.node_degrees, gj.NODE_DEGREES_SQL, "node_id bigint, out_degree bigint, in_degree bigint"),
     ("friend_suggestions", gj.friend_suggestions, gj.FRIEND_SUGGESTIONS_SQL,
      "user_id bigint, candidate_id bigint, n_paths bigint"),
+    ("friend_circles", gj.friend_circles, gj.FRIEND_CIRCLES_SQL, "user_id bigint, circle_id bigint, circle_size bigint"),
     ("edges_to_ranked_graph", gj.edges_to_ranked_graph, gj.EDGES_TO_RANKED_GRAPH_SQL,
      "node_id bigint, rank double, neighbors array<bigint>"),
     ("pagerank_step", gj.pagerank_step, gj.PAGERANK_STEP_SQL, "node_id bigint, rank double, neighbors array<bigint>"),
@@ -70,6 +71,15 @@ def test_pagerank_resumes_to_the_same_ranks(spark, small, scratch):
     assert [n[:10] for n in list_children(spark, f"{scratch}/stopped")] == ["round-0003", "round-0004", "round-0006"]
 
 
+def test_circles_follow_chains_of_mutual_edges_only(spark):
+    chain = [(i, i + 1) for i in range(10, 40)]
+    one_way, loops = [(9, 10), (50, 51), (51, 52), (52, 50)], [(60, 60)]
+    edges = spark.createDataFrame(chain * 2 + [(b, a) for a, b in chain] + one_way + loops, "src bigint, dst bigint")
+    got = {r.user_id: (r.circle_id, r.circle_size) for r in ops.friend_circles(edges).collect()}
+    assert got == {i: (10, 31) for i in range(10, 41)} | {i: (i, 1) for i in (9, 50, 51, 52, 60)}
+    assert ops.friend_circles(edges.where("src < 0")).count() == 0
+
+
 def test_two_hop_fixture(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "c"), ("b", "a")], "src string, dst string")
     got = sorted(tuple(r) for r in ops.two_hop_paths(edges).collect())

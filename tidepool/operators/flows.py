@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.scans import CHUNK, chunk_by_range
+
 UP = "unique_bytes_c"
 DOWN = "unique_bytes_s"
 
@@ -177,6 +179,63 @@ def hourly_client_traffic(flows: DataFrame) -> DataFrame:
     )
 
 
+def client_sessions(flows: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """``ip_c, start_ms, last_start_ms, n_flows, up_bytes, down_bytes``: each client's sessions.
+
+    A session ends when the client starts no connection for more than ``gap_ms``. Connections that
+    start in the same half gap always share a session, so they are combined first, before the
+    shuffle. What is ordered per client is one row per half gap in which it was active: the
+    number of these is bounded by the time covered, however busy the client. Connections without
+    a client or a start time are left out.
+    """
+    start = F.col("first_time_abs")
+    spells = (
+        flows.select("ip_c", "first_time_abs", UP, DOWN).where(F.col("ip_c").isNotNull() & start.isNotNull() & ~F.isnan(start))
+        .groupBy("ip_c", F.rint(start / (gap_ms / 2)).alias("spell"))
+        .agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count(F.lit(1)).alias("n"),
+             F.sum(UP).alias("up"), F.sum(DOWN).alias("down"))
+    )
+    in_order = Window.partitionBy("ip_c").orderBy("spell")
+    idle = F.col("first") - F.lag("last").over(in_order)
+    return (
+        spells.withColumn("fresh", F.coalesce(idle > gap_ms, F.lit(True)).cast("int"))
+        .withColumn("session", F.sum("fresh").over(in_order))
+        .groupBy("ip_c", "session")
+        .agg(F.min("first").alias("start_ms"), F.max("last").alias("last_start_ms"), F.sum("n").alias("n_flows"),
+             F.sum("up").alias("up_bytes"), F.sum("down").alias("down_bytes"))
+        .drop("session")
+    )
+
+
+def peak_concurrent_connections(flows: DataFrame) -> DataFrame:
+    """``ip_c, peak, peak_at_ms``: the most connections a client had open at one moment, and the first such moment.
+
+    A connection is open from its start to its end, both included. Starts and ends are put in one
+    order and dealt to tasks in stretches of it, so that a busy client is spread over many tasks.
+    Each stretch reports its balance and its highest point, and these few rows give the peak.
+    Connections without a client, start or duration, or with a negative duration, are left out.
+    """
+    start, duration = F.col("first_time_abs"), F.col("completion_time")
+    known = flows.select("ip_c", "first_time_abs", "completion_time").where(
+        F.col("ip_c").isNotNull() & start.isNotNull() & ~F.isnan(start) & (duration >= 0) & ~F.isnan(duration))
+    moments = known.select("ip_c", F.inline(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("change")),
+        F.struct((start + duration).alias("at"), F.lit(-1).alias("change")))))
+    starts_first = F.col("change").desc()
+    in_stretch = Window.partitionBy("ip_c", CHUNK).orderBy("at", starts_first).rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (
+        chunk_by_range(moments, ["ip_c"], ["at", starts_first])
+        .withColumn("open", F.sum("change").over(in_stretch))
+        .groupBy("ip_c", CHUNK)
+        .agg(F.sum("change").alias("balance"), F.max("open").alias("highest"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("at"))
+    )
+    earlier = Window.partitionBy("ip_c").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stretches.withColumn("peak", F.col("highest") + F.coalesce(F.sum("balance").over(earlier), F.lit(0)))
+        .groupBy("ip_c").agg(F.max("peak").alias("peak"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_at_ms"))
+    )
+
+
 # -- global figures ----------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.session import list_children, path_exists, remove_owned, shuffle_partitions
+from tidepool.session import list_children, materialize, path_exists, remove_owned, shuffle_partitions
 from tidepool.sources.graph_text import read_adjacency, read_ranks, write_adjacency
 
 
@@ -47,6 +47,59 @@ def node_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     )
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, component`` for every node of the links ``a, b``; a component is named by its smallest id.
+
+    Alternates two steps until nothing changes (Kiveris et al. 2014): every node links its larger
+    neighbours to its smallest one, then its smaller neighbours and itself to the smallest. Links
+    become stars around the smallest ids in a few rounds; each round is written to the checkpoint folder.
+    Minima are combined before the shuffle and skewed joins are split, so a node with very many
+    links is no bottleneck. Nodes that are linked only to themselves have no row.
+    """
+    current = materialize(_ordered(links.select("a", "b")), "links")
+    seen = None
+    while True:
+        mark = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == seen:
+            break
+        seen = mark
+        both = current.union(current.select(F.col("b"), F.col("a")))
+        lowest = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("low"))
+        large_star = _ordered(current.join(lowest, F.col("a") == F.col("node")).select("b", "low"))
+        smaller = large_star.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("low"))
+        current = materialize(_ordered(
+            large_star.join(smaller, F.col("b") == F.col("node")).select(F.col("a"), F.col("low").alias("b"))
+            .union(smaller.select("node", "low"))), "links")
+    stars = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
+    return stars.union(current.select("a", "a").distinct())
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    """Each link once, smaller id first, without links from a node to itself."""
+    a, b = links.columns
+    return links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
+
+
+def friend_circles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``user_id, circle_id, circle_size``: users linked by chains of mutual edges.
+
+    A circle is named by its smallest user; a user without mutual edges is a circle of one. Both
+    directions of an edge meet in one aggregation, so repeated edges are combined before the
+    shuffle and no join is needed to find the mutual ones.
+    """
+    a, b = F.col(src), F.col(dst)
+    mutual = (
+        edges.where(a != b).groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        .agg(F.bool_or(a < b).alias("up"), F.bool_or(a > b).alias("down")).where("up AND down")
+    )
+    users = edges.select(F.explode(F.array(a, b)).alias("user_id")).distinct()
+    placed = materialize(
+        users.join(connected_components(mutual).withColumnRenamed("id", "user_id"), "user_id", "left")
+        .select("user_id", F.coalesce("component", "user_id").alias("circle_id")), "circles")
+    sizes = placed.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size"))
+    return placed.join(sizes, "circle_id").select("user_id", "circle_id", "circle_size")
+
+
 def two_hop_path_count(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``n_paths``: number of two-hop paths, the sum over nodes of in-degree times out-degree,
     without listing the paths."""

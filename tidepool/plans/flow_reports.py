@@ -245,6 +245,37 @@ FROM t GROUP BY 1, 2
 """
 
 
+def client_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each client's sessions of activity, separated by more than ``gap_ms`` without a new connection."""
+    return ops.client_sessions(tables.flows(spark, tables_dir), gap_ms)
+
+
+CLIENT_SESSIONS_SQL = """
+WITH f AS (SELECT ip_c, first_time_abs AS t, unique_bytes_c AS up, unique_bytes_s AS down,
+                  first_time_abs - lag(first_time_abs) OVER (PARTITION BY ip_c ORDER BY first_time_abs) AS idle
+           FROM tcp_flows WHERE ip_c IS NOT NULL AND first_time_abs IS NOT NULL AND NOT isnan(first_time_abs)),
+s AS (SELECT *, count(*) FILTER (idle IS NULL OR idle > 1800000) OVER (PARTITION BY ip_c ORDER BY t) AS session FROM f)
+SELECT ip_c, min(t) AS start_ms, max(t) AS last_start_ms, CAST(count(*) AS BIGINT) AS n_flows,
+       CAST(sum(up) AS BIGINT) AS up_bytes, CAST(sum(down) AS BIGINT) AS down_bytes
+FROM s GROUP BY ip_c, session
+"""
+
+
+def peak_concurrent_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most connections each client had open at the same moment, and when it first had them."""
+    return ops.peak_concurrent_connections(tables.flows(spark, tables_dir))
+
+
+PEAK_CONCURRENT_CONNECTIONS_SQL = """
+WITH f AS (SELECT ip_c, first_time_abs AS a, first_time_abs + completion_time AS z FROM tcp_flows
+           WHERE ip_c IS NOT NULL AND first_time_abs IS NOT NULL AND NOT isnan(first_time_abs)
+             AND completion_time >= 0 AND NOT isnan(completion_time)),
+n AS (SELECT x.ip_c, x.a, count(*) AS n FROM (SELECT DISTINCT ip_c, a FROM f) x
+      JOIN f y ON y.ip_c = x.ip_c AND y.a <= x.a AND y.z >= x.a GROUP BY x.ip_c, x.a)
+SELECT ip_c, CAST(max(n) AS BIGINT) AS peak, arg_min(a, (-n, a)) AS peak_at_ms FROM n GROUP BY ip_c
+"""
+
+
 def client_min_window_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections per minimum client window value and their share."""
     return ops.client_min_window_distribution(tables.flows(spark, tables_dir))

@@ -67,6 +67,26 @@ GROUP BY 1, 2
 """
 
 
+def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of friends: users linked, directly or through others, by following each other."""
+    return ops.friend_circles(tables.follows(spark, tables_dir))
+
+
+FRIEND_CIRCLES_SQL = """
+WITH RECURSIVE friends AS (
+  SELECT DISTINCT a.follower_id AS a, a.followee_id AS b
+  FROM follows a JOIN follows b ON a.followee_id = b.follower_id AND a.follower_id = b.followee_id
+  WHERE a.follower_id <> a.followee_id),
+circle(user_id, circle_id) USING KEY (user_id) AS (
+  SELECT id, id FROM (SELECT follower_id AS id FROM follows UNION SELECT followee_id FROM follows)
+  UNION
+  SELECT f.b, min(c.circle_id)
+  FROM circle c JOIN friends f ON f.a = c.user_id JOIN recurring.circle old ON old.user_id = f.b
+  WHERE c.circle_id < old.circle_id GROUP BY f.b)
+SELECT user_id, circle_id, CAST(count(*) OVER (PARTITION BY circle_id) AS BIGINT) AS circle_size FROM circle
+"""
+
+
 def edges_to_ranked_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follower graph as a ranked adjacency graph with uniform starting ranks."""
     return ops.edges_to_ranked_graph(tables.follows(spark, tables_dir))
