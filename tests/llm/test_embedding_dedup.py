@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidepool.llm.components import connected_components, local_components
+from tidepool.llm.components import local_components
 from tidepool.llm.embedding_dedup import link_embeddings
+from tidepool.operators.graph import connected_components
 
 
 def brute_force_components(nodes, links):

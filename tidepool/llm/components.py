@@ -1,12 +1,8 @@
-"""Connected components of large sparse graphs."""
+"""Connected components of the links found inside one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidepool.session import materialize
 
 
 def local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -23,36 +19,3 @@ def local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         if np.array_equal(label, before):
             break
     return label
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every node of the links ``a, b``; a component is named by its smallest id.
-
-    Alternates two steps until nothing changes (Kiveris et al. 2014): every node links its larger
-    neighbours to its smallest one, then its smaller neighbours and itself to the smallest. Links
-    become stars around the smallest ids in a few rounds; each round is written to the checkpoint folder.
-    Minima are combined before the shuffle and skewed joins are split, so a node with very many
-    links is no bottleneck.
-    """
-    current = materialize(_ordered(links.select("a", "b")), "links")
-    seen = None
-    while True:
-        mark = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == seen:
-            break
-        seen = mark
-        both = current.union(current.select(F.col("b"), F.col("a")))
-        lowest = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("low"))
-        large_star = _ordered(current.join(lowest, F.col("a") == F.col("node")).select("b", "low"))
-        smaller = large_star.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("low"))
-        current = materialize(_ordered(
-            large_star.join(smaller, F.col("b") == F.col("node")).select(F.col("a"), F.col("low").alias("b"))
-            .union(smaller.select("node", "low"))), "links")
-    stars = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    return stars.union(current.select("a", "a").distinct())
-
-
-def _ordered(links: DataFrame) -> DataFrame:
-    """Each link once, smaller id first, without links from a node to itself."""
-    a, b = links.columns
-    return links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.components import connected_components, local_components
+from tidepool.llm.components import local_components
 from tidepool.llm.groups import in_blocks, pairs_within, whole_groups
 from tidepool.llm.words import scramble
+from tidepool.operators.graph import connected_components
 from tidepool.session import materialize
 
 WIDTH = 1.6
