@@ -2,7 +2,7 @@
 
 A document first has to pass rules about itself: enough words, few words in repeated passages.
 Then the lines of all documents are compared: a line that occurs in many different documents of
-one host is navigation, a notice or another piece of its page frame, and does not count as text
+one host is navigation, a notice or another piece of its page frame, and is removed from the text
 of the document. Documents of which little is left are rejected.
 """
 
@@ -53,49 +53,60 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def line_hashes(text: Column) -> Column:
-    """Hash and word count of each distinct line with a word, its case, digits and spacing set aside."""
+def _plain_lines(text: Column) -> Column:
+    """All lines of a text with their case, digits and spacing set aside."""
     plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09\x0B-\x0D]+", " "))
-    lines = F.filter(F.split(F.translate(plain, "123456789", "000000000"), "\n"), lambda line: line.rlike(_HAS_WORD))
-    return F.transform(lines, lambda line: F.struct(
-        F.xxhash64(F.btrim(line)).alias("hash"), word_count(line).alias("n_words")))
+    return F.split(F.translate(plain, "123456789", "000000000"), "\n")
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line))
+
+
+def drop_frequent_lines(docs: DataFrame, max_documents: int = 10, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """``docs`` without the lines that more than ``max_documents`` different documents of the same host hold.
+
+    Lines are compared with case, digits and spacing set aside; those without a word stay. Documents with
+    equal texts count as one, so copies don't turn a document's own lines into boilerplate.
+    Documents without a host form one host. Null texts stay null.
+    """
+    keys = [F.struct(F.col(host_col).alias("host")).alias("__host"), F.xxhash64(text_col).alias("__version")]
+    hashes = F.transform(F.filter(_plain_lines(F.col(text_col)), lambda line: line.rlike(_HAS_WORD)), _line_hash)
+    lines = materialize(docs.select(*keys, F.explode(F.array_distinct(hashes)).alias("hash")).distinct(), "lines")
+    frequent = lines.groupBy("__host", "hash").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
+    found = lines.join(frequent, ["__host", "hash"]).groupBy("__host", "__version").agg(F.collect_list("hash").alias("__frequent"))
+
+    def rest(plain: Column) -> Column:
+        return F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(
+            "__frequent", _line_hash(F.get(plain, i)))), "\n")
+
+    text = F.when(F.col("__frequent").isNull(), F.col(text_col)).otherwise(let(_plain_lines(F.col(text_col)), rest))
+    return docs.select("*", *keys).join(found, ["__host", "__version"], "left").withColumn(text_col, text).select(*docs.columns)
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 20, max_repeated_pct: int = 30, max_documents: int = 10,
                         min_left: float = 0.3, id_col: str = "doc_id", text_col: str = "text",
                         host_col: str = "source") -> DataFrame:
-    """Counts and verdict for every document, one row per input row.
+    """Counts, verdict and the text without its page frame for every document, one row per input row.
 
-    ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_pct`` per cent of
-    them in repeated windows. ``n_line_words``: words in lines that more than ``max_documents``
-    different documents of the same host hold; documents with equal texts count as one, so copies
-    don't turn a document's own lines into boilerplate. ``kept``: passed, and at least the share
-    ``min_left`` of its words lies outside such lines.
+    ``text_col``: the text without the lines that :func:`drop_frequent_lines` removes; ``n_line_words``:
+    the words in those. All other counts are those of the whole text. ``base_failed``: fewer than
+    ``min_words`` words, or more than ``max_repeated_pct`` per cent of them in repeated windows. ``kept``:
+    passed, and at least the share ``min_left`` of its words is left.
 
-    Null and empty texts fail. Documents without a host form one host. Rows with equal ids are
-    judged separately.
+    Null and empty texts fail. Rows with equal ids are judged separately.
     """
-    text = F.col(text_col)
-    base = materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias(id_col), F.col(host_col).alias("host"),
-        F.xxhash64(text).alias("version"), text_measures(text).alias("m"), line_hashes(text).alias("lines"),
-    ), "text-measures")
-    lines = base.select("row", F.struct("host").alias("host"), "version", F.explode("lines").alias("line")).select(
-        "row", "host", "version", "line.hash", "line.n_words")
-    frequent = (
-        lines.groupBy("host", "hash", "version").agg(F.lit(1).alias("one"))
-        .groupBy("host", "hash").agg(F.sum("one").alias("documents"))
-        .where(F.col("documents") > max_documents).select("host", "hash")
-    )
-    removed = lines.join(frequent, ["host", "hash"]).groupBy("row").agg(F.sum("n_words").alias("n_line_words"))
+    measured = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"),
+                           text_measures(F.col(text_col)).alias("m"))
     n_words, repeated = F.col("m.words.n"), F.col("m.words.repeated")
     return (
-        base.join(removed, "row", "left")
-        .withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0)))
+        drop_frequent_lines(measured, max_documents, "text", "host")
+        .withColumn("n_line_words", n_words - word_count(F.col("text")))
         .withColumn("base_failed", (n_words < min_words) | (100 * repeated > max_repeated_pct * n_words))
         .select(
-            id_col, n_words.alias("n_words"), "m.word_chars", "m.n_symbols", "m.n_dup_lines",
+            F.col("id").alias(id_col), n_words.alias("n_words"), "m.word_chars", "m.n_symbols", "m.n_dup_lines",
             repeated.alias("n_repeat_words"), "n_line_words", "base_failed",
             (~F.col("base_failed") & (n_words - F.col("n_line_words") >= min_left * n_words)).alias("kept"),
+            F.col("text").alias(text_col),
         )
     )
