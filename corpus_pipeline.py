@@ -28,9 +28,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without those that near-duplicate links lead from to a smaller id. Rows without an id stay."""
+    """Documents without those that near-duplicate links lead from to a smaller id, and one row of those that repeat id and text.
+
+    Rows without an id stay.
+    """
     others = near_join.link_texts(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").withColumn("__version", F.md5("text"))
+    return rest.dropDuplicates(["doc_id", "__version"]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
