@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 
 
@@ -12,3 +14,10 @@ def test_rows_loaded_twice_stay_once(spark):
     found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.collect()), key=repr) == sorted([rows[0], *rows[2:], *[(None, "no id", "c")] * 2], key=repr)
+
+
+def test_token_ids_decode_to_the_text(spark):
+    rows = [(1, "Some words,  é 日本 😀\n"), (1, "words cut fr"), (2, ""), (3, None)]
+    found = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"], r["text_sha256"]) for r in found) == sorted(
+        (i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows)
