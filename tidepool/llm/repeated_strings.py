@@ -171,9 +171,9 @@ def find_repeats(docs: DataFrame, least: int = 400, group_rows: int = 20_000, id
     anchors = contents.groupBy("gram").agg(F.sum("copies").alias("total"), F.count(F.lit(1)).alias("n")).where("total > 1")
     wanted = contents.join(anchors, "gram").select("gram", "content", "copies", "n", "at.*")
     strings = materialize(
-        wanted.join(texts, "row_key").dropDuplicates(["gram", "content"])
-        .withColumn("string", F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("length")))
-        .select("gram", "content", "copies", "n", "anchor", "string"), "repeated-stretches")
+        wanted.join(texts, "row_key").select(
+            "gram", "content", "copies", "n", "anchor",
+            F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("length")).alias("string")), "repeated-stretches")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "gram"):
@@ -201,8 +201,9 @@ def find_repeats(docs: DataFrame, least: int = 400, group_rows: int = 20_000, id
 
     sorted_here = (
         strings.where(F.col("n") <= group_rows).select("gram", "content", "copies", "anchor", "string").repartition("gram")
+        .dropDuplicates(["gram", "content"])  # repeated rows bring their strings repeatedly
         .sortWithinPartitions("gram").mapInArrow(scan, "gram long, content long, within int, length int, repeat string, n_places long"))
-    single = strings.where(F.col("n") > group_rows).select(
+    single = strings.where(F.col("n") > group_rows).dropDuplicates(["gram", "content"]).select(
         "gram", "content", "copies", "string", F.explode(F.sequence(F.lit(0), F.octet_length("string") - least)).alias("within")
     ).select("gram", "content", "copies", "within", F.md5(F.substring("string", F.col("within") + 1, F.lit(least))).alias("repeat"))
     counted = single.join(single.groupBy("repeat").agg(F.sum("copies").alias("n_places")).where("n_places > 1"), "repeat").select(
