@@ -137,17 +137,8 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("-")), F.lit(" "), F.coalesce(text_col, F.lit("")))))
 
 
-def find_repeats(docs: DataFrame, least: int = 400, group_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All places of all repeated strings of ``least`` or more bytes: ``row_key, begin, length, repeat, n_places``.
-
-    ``begin`` and ``length`` are in bytes of the UTF-8 text; ``repeat`` names the string and ``n_places`` counts its
-    places in the collection. ``row_key`` is a checksum of id and text, so repeated rows share it and count each. Strings
-    are followed as far as their anchor reaches; a longer repeat is reported as overlapping pieces that cover
-    the same bytes. Null, empty and short texts have no repeats.
-
-    An anchor with more than ``group_rows`` different surroundings is not sorted in one task: there, every
-    string of ``least`` bytes is counted on its own.
-    """
+def _search(docs: DataFrame, least: int, group_rows: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The stretches of all texts, and the repeats within each different stretch that ``gram`` and ``content`` name."""
     texts = docs.select(_row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")).where(
         F.octet_length(text_col) >= least)
 
@@ -208,7 +199,22 @@ def find_repeats(docs: DataFrame, least: int = 400, group_rows: int = 20_000, id
     ).select("gram", "content", "copies", "within", F.md5(F.substring("string", F.col("within") + 1, F.lit(least))).alias("repeat"))
     counted = single.join(single.groupBy("repeat").agg(F.sum("copies").alias("n_places")).where("n_places > 1"), "repeat").select(
         "gram", "content", "within", F.lit(least).alias("length"), "repeat", "n_places")
-    return sorted_here.union(counted).join(pieces.select("row_key", "begin", "gram", "content"), ["gram", "content"]).select(
+    return pieces.select("row_key", "begin", "gram", "content"), sorted_here.union(counted)
+
+
+def find_repeats(docs: DataFrame, least: int = 400, group_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All places of all repeated strings of ``least`` or more bytes: ``row_key, begin, length, repeat, n_places``.
+
+    ``begin`` and ``length`` are in bytes of the UTF-8 text; ``repeat`` names the string and ``n_places`` counts its
+    places in the collection. ``row_key`` is a checksum of id and text, so repeated rows share it and count each. Strings
+    are followed as far as their anchor reaches; a longer repeat is reported as overlapping pieces that cover
+    the same bytes. Null, empty and short texts have no repeats.
+
+    An anchor with more than ``group_rows`` different surroundings is not sorted in one task: there, every
+    string of ``least`` bytes is counted on its own.
+    """
+    stretches, repeats = _search(docs, least, group_rows, id_col, text_col)
+    return repeats.join(stretches, ["gram", "content"]).select(
         "row_key", (F.col("begin") + F.col("within")).alias("begin"), "length", "repeat", "n_places")
 
 
@@ -221,26 +227,28 @@ def drop_repeated_strings(docs: DataFrame, least: int = 400, group_rows: int = 2
     columns of these names are replaced. Null texts count as empty; repeated rows are repeats of each other.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    stretches, repeats = _search(docs, least, group_rows, id_col, text_col)
+    within = repeats.groupBy("gram", "content").agg(F.collect_set(F.struct("within", "length")).alias("places"))
     spans = (
-        find_repeats(docs, least, group_rows, id_col, text_col).select("row_key", "begin", "length").distinct()
-        .groupBy(F.col("row_key").alias("__row")).agg(F.sort_array(F.collect_list(F.struct("begin", "length"))).alias("__spans")))
+        stretches.join(within, ["gram", "content"]).groupBy(F.col("row_key").alias("__row"))
+        .agg(F.collect_set(F.struct("begin", "places")).alias("found"))
+        .select("__row", F.sort_array(F.flatten(F.transform("found", lambda s: F.transform(s["places"], lambda p: F.struct(
+            (s["begin"] + p["within"]).alias("begin"), (s["begin"] + p["within"] + p["length"]).alias("end")))))).alias("__spans")))
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        kept, removed, counts = [], [], []
-        for text, places in zip(texts, found):
-            text, rest, end, n = text.as_py() or b"", [], 0, 0
-            for place in places.as_py() or []:
-                if place["begin"] > end or not n:
-                    rest.append(text[end:place["begin"]])
-                    n += 1
-                end = max(end, place["begin"] + place["length"])
-            rest.append(text[end:])
-            kept.append(b"".join(rest))
-            removed.append(len(text) - len(kept[-1]))
-            counts.append(n)
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())], names=["kept", "n_removed", "n_spans"])
+        kept, removed, counts = texts.fill_null(b"").to_pylist(), np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
+        begin, end = (found.flatten().field(name).to_numpy().tolist() for name in ("begin", "end"))
+        limits = np.concatenate([[0], np.cumsum(found.value_lengths().fill_null(0).to_numpy())])
+        for i in np.flatnonzero(np.diff(limits)).tolist():
+            text, rest, reached = kept[i], [], -1
+            for low, high in zip(begin[limits[i]:limits[i + 1]], end[limits[i]:limits[i + 1]]):
+                if low > reached:
+                    rest.append(text[max(reached, 0):low])
+                reached = max(reached, high)
+            kept[i] = b"".join([*rest, text[reached:]])
+            removed[i], counts[i] = len(text) - len(kept[i]), len(rest)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed), pa.array(counts)], names=["kept", "n_removed", "n_spans"])
 
     joined = docs.withColumn("__row", _row_key(id_col, text_col)).join(spans, "__row", "left")
     return joined.withColumn("__cut", cut(F.col(text_col).cast("binary"), "__spans")).select(
