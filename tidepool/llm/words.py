@@ -73,9 +73,12 @@ def portions(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
         at = stop
 
 
-def find_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the n + 1 positions at which each row's words begin."""
-    inside = ~_IS_SEPARATOR[raw]
+def find_words(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the n + 1 positions at which each row's words begin.
+
+    ``separators`` says of each byte value whether it ends a word.
+    """
+    inside = ~separators[raw]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
