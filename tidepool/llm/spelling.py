@@ -11,7 +11,7 @@ where all words would meet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import materialize
@@ -27,23 +27,38 @@ def _letters(words: DataFrame) -> DataFrame:
 
 
 def trie_edges(words: DataFrame, depth: int = 48) -> DataFrame:
-    """Edges ``node, label, child, target`` of the forward and the backward trie.
+    """Edges ``node, label, child, target, after`` of the forward and the backward trie, as far as states get there.
 
-    A node is a beginning that several words share, of at most ``depth`` letters. Edges between nodes have one letter; what a
-    word has of its own is a single edge with all its remaining letters that leads to the word, ``target``.
+    A node is a beginning that several words share, of at most ``depth`` letters. Edges between nodes have one letter, and
+    ``after`` lists the letters that can follow it (a space: the end of a word). What a word has of its own is a
+    single edge with all its remaining letters that leads to the word, ``target``.
     """
-    letters = _letters(words)
+    letters = _letters(words).withColumn("low", F.greatest(F.least("start", F.lit(depth)) - 1, F.lit(0)).cast("int"))
     beginnings = letters.select(
-        "word", "side", "letters", F.explode(F.sequence(F.lit(0), F.least(F.length("letters"), F.lit(depth)))).alias("n")
-    ).withColumn("node", F.concat("side", F.substring("letters", F.lit(1), F.col("n"))))
-    nodes = beginnings.groupBy("node").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("node")
-    inner = nodes.where(F.length("node") > 1).select(
-        F.expr("left(node, length(node) - 1)").alias("node"), F.right("node", F.lit(1)).alias("label"), F.col("node").alias("child"),
-        F.lit(None).cast("string").alias("target"))
-    own = beginnings.join(nodes, "node").groupBy("side", "word").agg(F.max("n").alias("n"), F.any_value("letters").alias("letters")).select(
-        F.concat("side", F.substring("letters", F.lit(1), F.col("n"))).alias("node"), F.expr("substring(letters, n + 1)").alias("label"),
-        F.lit(None).cast("string").alias("child"), F.col("word").alias("target"))
-    return inner.union(own)
+        F.xxhash64("word").alias("id"), "letters", F.explode(F.sequence("low", F.least(F.length("letters"), F.lit(depth)))).alias("n"), "side",
+    ).select("id", F.concat("side", F.substring("letters", F.lit(1), F.col("n"))).alias("node"), (F.col("n") == F.length("letters")).alias("whole"))
+    nodes = materialize(beginnings.groupBy("node").agg(
+        F.count(F.lit(1)).alias("held"), F.min("id").alias("id"), F.max("whole").alias("whole")), "trie-nodes")
+    shared, nothing = nodes.where("held > 1"), F.lit(None).cast("string")
+    parent = F.expr("left(node, length(node) - 1)")
+    inner = shared.where(F.length("node") > 1).select(parent.alias("node"), F.right("node", F.lit(1)).alias("label"), F.col("node").alias("child"), nothing.alias("target"))
+    ends = shared.where("whole").select(
+        "node", F.lit("").alias("label"), nothing.alias("child"),
+        F.when(F.col("node").startswith(">"), F.expr("substring(node, 2)")).otherwise(F.reverse(F.expr("substring(node, 2)"))).alias("target"))
+    alone = nodes.where("held = 1").groupBy("id", F.left("node", F.lit(1)).alias("side")).agg(F.min("node").alias("node"))  # the shortest
+    branches = letters.withColumn("id", F.xxhash64("word")).join(alone, ["id", "side"]).where(
+        F.startswith(F.concat("side", "letters"), "node") & (F.length("node") - 1 > F.col("low"))).select(
+        parent.alias("node"), F.expr("substring(letters, length(node) - 1)").alias("label"), nothing.alias("child"), F.col("word").alias("target"))
+    deep = letters.where(F.length("letters") > depth).withColumn("node", F.concat("side", F.left("letters", F.lit(depth)))).join(
+        shared.select("node"), "node").select("node", F.expr(f"substring(letters, {depth + 1})").alias("label"), nothing.alias("child"), F.col("word").alias("target"))
+    edges = materialize(inner.union(ends).union(branches).union(deep), "trie-branches")
+    after = edges.groupBy(F.col("node").alias("child")).agg(F.concat_ws("", F.collect_set(_next("label"))).alias("after"))
+    return edges.join(after, "child", "left").select("node", "label", "child", "target", "after")
+
+
+def _next(letters: str) -> Column:
+    """The first letter, or a space where there is none."""
+    return F.when(F.col(letters) == "", " ").otherwise(F.left(letters, F.lit(1)))
 
 
 def near_words(words: DataFrame, depth: int = 48) -> DataFrame:
@@ -54,7 +69,7 @@ def near_words(words: DataFrame, depth: int = 48) -> DataFrame:
         "word", F.expr(f"substring(letters, least(start, {depth}) + 1)").alias("rest"),
         F.concat("side", F.substring("letters", F.lit(1), first)).alias("node"), F.lit(0).alias("edits"))
 
-    def move(letters_used: int, edits: int):
+    def move(letters_used: int, edits: int) -> Column:
         return F.struct(F.substring("rest", F.lit(letters_used + 1), F.length("rest")).alias("rest"), F.col("child").alias("node"), F.lit(edits).alias("edits"))
 
     follows, edited = F.startswith("rest", "label"), F.col("edits") == 1
@@ -67,7 +82,8 @@ def near_words(words: DataFrame, depth: int = 48) -> DataFrame:
     while True:
         reached = materialize(
             states.join(edges, "node").where(F.when(F.col("child").isNull(), arrives).otherwise(~edited | follows))
-            .select("word", F.col("target").alias("near"), F.explode(moves).alias("to")).where("to IS NOT NULL").select("word", "near", "to.*"),
+            .select("word", F.col("target").alias("near"), "after", F.explode(moves).alias("to")).where("to IS NOT NULL")
+            .select("word", "near", "to.*", "after").where(F.expr("near IS NOT NULL OR edits = 0") | F.contains("after", _next("rest"))).drop("after"),
             "trie-states")
         pairs = reached.where("near IS NOT NULL").select("word", "near")
         found = found.union(pairs) if found else pairs
