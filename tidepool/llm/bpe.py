@@ -15,10 +15,10 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import portions
+from tidepool.llm.words import find_words, hash_words, portions, text_buffer
 from tidepool.session import materialize, work_dir, write_bytes
 
 #: How byte-level BPE splits a text into the pieces that are merged one by one.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SHORT = 64
+_STEP = 1 << 16
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -55,6 +56,10 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in model["vocab"].items() if token not in self.special}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        spelt = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        lengths = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
+        #: The bytes of all tokens in a row, and where in them each token starts and how long it is.
+        self.spelling = np.frombuffer(b"".join(spelt), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
         ids = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
@@ -226,28 +231,31 @@ def _open_lexicon(name: str) -> Lexicon:
 
 
 def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 50_000, text_col: str = "text") -> str:
-    """Compile the words that make up at least 1 / ``max_words`` of all pieces of ``docs``; returns its file name.
+    """Compile the pieces of the words that make up at least 1 / ``max_words`` of all words of ``docs``; returns its file name.
 
-    Every task counts all its texts and passes on the words with that share of its own pieces; a
-    word with that share of the whole has it in some task. So a task passes on ``max_words`` rows
-    at most, as does the final choice. The file is written to the checkpoint folder, from where
-    Spark hands it to every executor, later ones included.
+    Words stand between white space here; only the frequent ones are split into pieces. Every task counts all its
+    texts and passes on the words with that share of its own; a word with that share of the whole has it in
+    some task. So a task passes on ``max_words`` rows at most, as does the final choice. The file is written to the
+    checkpoint folder, from where Spark hands it to every executor, later ones included.
     """
     spark = docs.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        pieces = load_vocabulary(tokenizer_path).pieces
+        counts: Counter[bytes] = Counter()
         total, rare_below = 0, 1
         for batch in batches:
-            for text in batch.column(0):
-                found = pieces.findall(text.as_py() or "")
-                total += len(found)
-                counts.update(found)
+            for part in portions(batch.column(0)):
+                raw, offsets = text_buffer(part)
+                first, last, _ = find_words(raw, offsets)
+                _, example, found = np.unique(hash_words(raw, first, last), return_index=True, return_counts=True)
+                text = raw.tobytes()
+                for low, high, n in zip(first[example].tolist(), last[example].tolist(), found.tolist()):
+                    counts[text[low:high]] += n
+                total += len(first)
                 if len(counts) > 20 * max_words and total // (20 * max_words) >= rare_below:
                     rare_below = total // (20 * max_words) + 1  # lossy counting: far below the share needed
                     counts = Counter({w: n for w, n in counts.items() if n >= rare_below})
-        frequent = [(w, n) for w, n in counts.items() if n * max_words >= total]
+        frequent = [(w.decode(), n) for w, n in counts.items() if n * max_words >= total]
         yield pa.RecordBatch.from_arrays(
             [pa.array([None, *(w for w, _ in frequent)], pa.string()), pa.array([total, *(n for _, n in frequent)], pa.int64())],
             names=["word", "n"])
@@ -257,7 +265,8 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 50_000,
     total = counted.where(F.col("word").isNull()).first()
     frequent = counted.where(F.col("word").isNotNull() & (F.col("n") * max_words >= (total["n"] if total else 0)))
     vocabulary = load_vocabulary(tokenizer_path)
-    words = sorted(row["word"].encode() for row in frequent.select("word").toLocalIterator())
+    pieces = {p for row in frequent.select("word").toLocalIterator() for w in (row["word"], " " + row["word"]) for p in vocabulary.pieces.findall(w)}
+    words = sorted(p.encode() for p in pieces)
     path = work_dir(spark, "lexicon")
     write_bytes(spark, path, compile_lexicon(zip(words, vocabulary.merge(words))))
     spark.sparkContext.addFile(path)
@@ -272,19 +281,19 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None, keep: int = 200_000) -> None:
         self.vocabulary, self.lexicon, self.keep = vocabulary, lexicon, keep
-        self.known: dict[str, Sequence[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit integers, ready to be joined
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.keep:
             self.known = {}
         new = [w for w in words if w not in self.known]
         raw = [w.encode() for w in new]
-        if self.lexicon:
-            found = self.lexicon.find(raw)
-            self.known.update((w, ids) for w, ids in zip(new, found) if ids is not None)
-            new, raw = [w for w, ids in zip(new, found) if ids is None], [r for r, ids in zip(raw, found) if ids is None]
-        self.known.update(zip(new, self.vocabulary.merge(raw)))
-        self.known.update((token, (i,)) for token, i in self.vocabulary.special.items())
+        found = self.lexicon.find(raw) if self.lexicon else [None] * len(new)
+        unseen = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(unseen, self.vocabulary.merge([raw[i] for i in unseen])):
+            found[i] = ids
+        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(new, found))
+        self.known.update((token, struct.pack("<I", i)) for token, i in self.vocabulary.special.items())
 
     def _pieces(self, text: str) -> list[str]:
         """The pieces of a text in order; special tokens that it spells out are pieces of their own."""
@@ -292,14 +301,18 @@ class Encoder:
         parts = special.split(text) if special else [text]
         return find(text) if len(parts) == 1 else [p for i, part in enumerate(parts) for p in ([part] if i % 2 else find(part))]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of every text."""
-        pieces = [self._pieces(text) for text in texts]
-        words = set().union(*pieces)
-        if not words <= self.known.keys():
-            self._learn(words)
-        ids_of = self.known.__getitem__
-        return [np.array(list(chain.from_iterable(map(ids_of, p))), dtype=np.int32) for p in pieces]
+        out = []
+        for text in texts:
+            pieces = self._pieces(text)
+            try:
+                ids = b"".join(map(self.known.__getitem__, pieces))
+            except KeyError:
+                self._learn(set(pieces))
+                ids = b"".join(map(self.known.__getitem__, pieces))
+            out.append(np.frombuffer(ids, dtype="<i4"))
+        return out
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = None, id_col: str = "doc_id",
@@ -317,9 +330,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = Non
         for batch in batches:
             at = 0
             for part in portions(batch.column(1), 2 << 20):
-                ids = encoder.encode([text or "" for text in part.to_pylist()])
+                ids = encoder.encode(text or "" for text in part.to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                sums = [hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids]
+                sums = [hashlib.sha256(i).hexdigest() for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(sums)],
                     names=[id_col, "token_ids", "ids_sha256"])
@@ -333,9 +346,17 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_id
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        spell = load_vocabulary(tokenizer_path).bytes_of.__getitem__
-        flat, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        texts = [b"".join(map(spell, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:])]
-        return pa.array([t if ok else None for t, ok in zip(texts, column.is_valid().to_pylist())], pa.string())
+        letters, starts, lengths = load_vocabulary(tokenizer_path).spelling
+        flat, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy().tolist()
+        texts = []
+        for a, b, known in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist()):
+            spelt = []
+            for at in range(a, b, _STEP):  # all bytes of many tokens are gathered at once
+                ids = flat[at:min(at + _STEP, b)]
+                n = lengths[ids]
+                ends = np.cumsum(n)
+                spelt.append(letters[np.arange(ends[-1]) + np.repeat(starts[ids] - ends + n, n)].tobytes())
+            texts.append(b"".join(spelt).decode("utf-8", "replace") if known else None)
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn(out, decode(ids_col))

@@ -86,7 +86,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, bucket
 
         for batch in batches:
             at = 0
-            for part in portions(batch.column(1)):
+            for part in portions(batch.column(1), 4 << 20):
                 langs = batch.column(0).slice(at, len(part)).dictionary_encode()
                 at += len(part)
                 for bucket, lang, lines, counts in _edges(part, langs.indices.to_numpy(), longest, common, n_buckets):

@@ -195,7 +195,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         np.add.at(edges, batch.first[gone], 1)
         np.subtract.at(edges, ends[gone], 1)
         stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
-        offsets = np.concatenate([[0], np.cumsum(stays)])[batch.offsets]
+        left = np.cumsum(stays, dtype=np.int32)
+        offsets = np.where(batch.offsets > 0, left[batch.offsets - 1], 0) if len(left) else batch.offsets
         text = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [
             None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(batch.raw[stays])])
         removed = np.concatenate([[0], np.cumsum(gone)])[batch.rows]

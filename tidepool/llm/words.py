@@ -62,7 +62,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def portions(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def portions(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string column with about ``max_bytes`` of text, or one longer text, each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -95,7 +95,7 @@ def hash_words(raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     if not len(first):
         return np.zeros(0, dtype=np.uint64)
     out = np.empty(len(first), dtype=np.uint64)
-    step = 1 << 18  # words at a time, to keep the temporary arrays small
+    step = 1 << 16  # words at a time, to keep the temporary arrays small
     for at in range(0, len(first), step):
         a, b = first[at:at + step], last[at:at + step]
         lengths = b - a
