@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidepool.llm.passage_dedup import drop_repeated_passages
+from tidepool.llm.passage_dedup import _Batch, drop_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -29,8 +31,8 @@ def brute_force(rows, window=13):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("batch_bytes", [2000, 4 << 20])
-def test_passages_equal_a_plain_search(spark, batch_bytes):
+@pytest.mark.parametrize(("batch_bytes", "common_share"), [(2000, 0.0005), (2000, 1e-6), (4 << 20, 0.0005)])
+def test_passages_equal_a_plain_search(spark, batch_bytes, common_share):
     rng = random.Random(4)
     passages = [" ".join(rng.choices("abcdefgh", k=rng.randrange(10, 70))) for _ in range(12)]
     spaces = [" ", "\n", "  ", "\t", "\x0b", " \r\n"]
@@ -43,7 +45,7 @@ def test_passages_equal_a_plain_search(spark, batch_bytes):
              (11, "é " * 41), (12, passages[3]), (12, passages[3]), (13, "one two"), (14, "   " + passages[4] + "  tail")]
     rows += [(2000 + i, "shared " * 5 + passages[5] + f" end{i}") for i in range(60)]
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, n_words string, lang string")
-    found = drop_repeated_passages(docs, batch_bytes=batch_bytes)
+    found = drop_repeated_passages(docs, batch_bytes=batch_bytes, common_share=common_share)
     assert found.columns == ["doc_id", "text", "lang", "n_words", "n_removed"]
     got = found.collect()
     assert sorted(((r["doc_id"], r["n_words"], r["n_removed"], tuple(WORD.findall(r["text"]))) for r in got), key=repr) == brute_force(rows)
@@ -53,3 +55,18 @@ def test_passages_equal_a_plain_search(spark, batch_bytes):
 
 def test_no_documents(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_windows_around_a_very_common_sequence_are_spread():
+    """Every made-up text holds the same three words, which are the minimiser of many windows."""
+    rng = random.Random(2)
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(12)), "one of the", *(f"w{rng.randrange(10**6)}" for _ in range(12))])
+             for _ in range(400)]
+    batch = _Batch(pa.table({"__batch_id": range(400), "__batch_tie": range(400), "__batch_text": texts}), 13)
+    minimisers, _, n = batch.super_kmers(13, np.zeros(0, dtype=np.uint64))
+    keys, group = np.unique(minimisers, return_inverse=True)
+    held = np.bincount(group, n)
+    assert held.max() > 100
+    minimisers, _, again = batch.super_kmers(13, keys[held > 100])
+    assert again.sum() == n.sum()
+    assert np.bincount(np.unique(minimisers, return_inverse=True)[1], again).max() < 20

@@ -13,6 +13,7 @@ its bucket once per batch. The buckets answer with the windows that are known fr
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,17 @@ def _rolling(words: np.ndarray, window: int, base: int) -> np.ndarray:
     return scramble(total)
 
 
+def _minima(words: np.ndarray, gram: int, window: int) -> np.ndarray:
+    """For every window, the smallest hash of ``gram`` consecutive words in it."""
+    lowest = _rolling(words, gram, 0xD1342543DE82EF95)
+    width, reach = 1, window - gram + 1
+    while width < reach:  # minima over ever longer stretches
+        step = min(width, reach - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    return lowest
+
+
 def _window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of the windows that begin at ``starts``."""
     if not len(starts):
@@ -97,24 +109,48 @@ class _Batch:
         ids = self.table[f"{_B}_id"].to_numpy()
         self.docs = np.repeat(ids, counts)[self.starts]
 
-    def super_kmers(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Minimiser, first window and number of windows of each run of windows, as indices into ``starts``."""
+    def super_kmers(self, window: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Minimiser, first window and number of windows of each run of windows, as indices into ``starts``.
+
+        Windows with one of the ``common`` minimisers are told apart by a longer one as well.
+        """
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        lowest = _rolling(self.words, MINIMISER, 0xD1342543DE82EF95)
-        width, reach = 1, window - MINIMISER + 1
-        while width < reach:  # minima over ever longer stretches
-            step = min(width, reach - width)
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-            width += step
-        lowest = lowest[self.starts]
+        lowest = _minima(self.words, MINIMISER, window)[self.starts]
+        if len(common):
+            longer = _minima(self.words, (MINIMISER + window + 1) // 2, window)[self.starts]
+            lowest = np.where(np.isin(lowest, common), scramble(lowest + longer), lowest)
         new = np.ones(len(lowest), dtype=bool)
         new[1:] = (lowest[1:] != lowest[:-1]) | (np.diff(self.starts) != 1)
         at = np.flatnonzero(new)
         return lowest[at], at, np.diff(np.append(at, len(lowest)))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int = 4 << 20, id_col: str = "doc_id",
+def _common_minimisers(batched: DataFrame, window: int, share: float) -> np.ndarray:
+    """Minimisers of at least ``share`` of all windows in a seeded sample of the texts; 1 / ``share`` at most.
+
+    They decide only how the windows are spread over buckets.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for batch in batches:
+            minimiser, _, n = _Batch(pa.Table.from_batches([batch]), window).super_kmers(window, np.zeros(0, dtype=np.uint64))
+            found.append(minimiser)
+            sizes.append(n)
+        keys, group = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(group, np.concatenate(sizes), len(keys)).astype(np.int64)
+        kept = n >= share * n.sum()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *keys[kept].view(np.int64).tolist()], pa.int64()), pa.array([n.sum(), *n[kept]], pa.int64())], names=["minimiser", "n"])
+
+    sample = batched.where(F.pmod(f"{_B}_tie", F.lit(64)) == 0).select(f"{_B}_id", f"{_B}_tie", f"{_B}_text")
+    counts = {r["minimiser"]: r["n"] for r in sample.mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(
+        F.sum("n").alias("n")).sort(F.desc("n")).limit(int(1 / share) + 1).collect()}
+    total = counts.pop(None, 0)
+    return np.array([m for m, n in counts.items() if n >= share * total], dtype=np.int64).view(np.uint64)
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int = 4 << 20, common_share: float = 0.0005, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """``docs`` without the words that are covered by a window of an earlier document.
 
@@ -124,6 +160,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
 
     Texts shorter than a window stay whole, null texts become empty. Ids are integers; documents
     with equal ids don't count as earlier than each other, and those without an id come last.
+
+    Windows whose minimiser makes up ``common_share`` of all are spread over many buckets.
     """
     docs = docs.drop("n_words", "n_removed")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -134,9 +172,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         f"{_B}_id": F.coalesce(F.col(id_col).cast("long"), F.lit(int(_LAST_ID))), f"{_B}_tie": tie, f"{_B}_text": F.col(text_col),
     }).drop(text_col)
 
+    common = _common_minimisers(batched, window, common_share)
+
     def pack(table: pa.Table) -> pa.Table:
         number, batch = table[_B][0].as_py(), _Batch(table, window)
-        minimiser, at, n = batch.super_kmers(window)
+        minimiser, at, n = batch.super_kmers(window, common)
         begin, n_words = batch.starts[at], n + window - 1
         same = _span_hashes(batch.words, begin, n_words)
         _, once = np.unique(same, return_index=True)  # rows are in id order: the first has the smallest id
