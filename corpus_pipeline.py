@@ -55,8 +55,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     ``text_sha256`` is the checksum of the text that the ids decode to, to be held against the text encoded.
     """
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode_texts(docs, tokenizer_path, bpe.build_lexicon(docs, tokenizer_path))
-    return bpe.decode_ids(encoded, tokenizer_path, out="text").withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.encode_texts(docs, tokenizer_path, bpe.build_lexicon(docs, tokenizer_path), round_trip=True)
 
 
 STAGES = [

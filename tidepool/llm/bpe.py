@@ -283,10 +283,11 @@ class Encoder:
         self.vocabulary, self.lexicon, self.keep = vocabulary, lexicon, keep
         self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit integers, ready to be joined
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str], pieces: list[list[str]]) -> None:
+        """Find the ids of new words; if too many are known, all but those of the present pieces go."""
         if len(self.known) > self.keep:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
+            self.known, words = {}, set().union(*pieces)
+        new = list(words)
         raw = [w.encode() for w in new]
         found = self.lexicon.find(raw) if self.lexicon else [None] * len(new)
         unseen = [i for i, ids in enumerate(found) if ids is None]
@@ -302,23 +303,33 @@ class Encoder:
         return find(text) if len(parts) == 1 else [p for i, part in enumerate(parts) for p in ([part] if i % 2 else find(part))]
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """Token ids of every text."""
-        out = []
-        for text in texts:
-            pieces = self._pieces(text)
-            try:
-                ids = b"".join(map(self.known.__getitem__, pieces))
-            except KeyError:
-                self._learn(set(pieces))
-                ids = b"".join(map(self.known.__getitem__, pieces))
-            out.append(np.frombuffer(ids, dtype="<i4"))
-        return out
-
-
-def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+        """Token ids of every text. New words of all texts are looked up together."""
+        pieces = [self._pieces(text) for text in texts]
+        new = set().union(*pieces).difference(self.known)
+        if new:
+            self._learn(new, pieces)
+        ids_of = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, p)), dtype="<i4") for p in pieces]
+
+
+def _spell(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    """The text of some token ids; bytes that are not UTF-8 become the replacement character."""
+    letters, starts, lengths = vocabulary.spelling
+    spelt = []
+    for at in range(0, len(ids), _STEP):  # all bytes of many tokens are gathered at once
+        part = ids[at:at + _STEP]
+        n = lengths[part]
+        ends = np.cumsum(n)
+        spelt.append(letters[np.arange(ends[-1]) + np.repeat(starts[part] - ends + n, n)].tobytes())
+    return b"".join(spelt).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                 round_trip: bool = False) -> DataFrame:
     """``id_col, token_ids, ids_sha256`` for every row: the ids and the checksum of them as little-endian 32-bit integers.
 
+    With ``round_trip``, each text is decoded again at once, and ``text_sha256`` is the checksum of what the ids spell.
+
     ``tokenizer_path`` must exist on every machine; ``lexicon`` is what :func:`build_lexicon`
     returned. Null and empty texts have no tokens; repeated rows are encoded each; other columns
     are left out.
@@ -326,19 +337,23 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = Non
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(load_vocabulary(tokenizer_path), _open_lexicon(lexicon) if lexicon else None)
+        vocabulary = load_vocabulary(tokenizer_path)
+        encoder = Encoder(vocabulary, _open_lexicon(lexicon) if lexicon else None)
         for batch in batches:
             at = 0
-            for part in portions(batch.column(1), 2 << 20):
+            for part in portions(batch.column(1)):
                 ids = encoder.encode(text or "" for text in part.to_pylist())
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                sums = [hashlib.sha256(i).hexdigest() for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(sums)],
-                    names=[id_col, "token_ids", "ids_sha256"])
+                columns = {
+                    id_col: batch.column(0).slice(at, len(part)),
+                    "token_ids": pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids)),
+                    "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids])}
+                if round_trip:
+                    columns["text_sha256"] = pa.array([hashlib.sha256(_spell(vocabulary, i).encode()).hexdigest() for i in ids])
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
                 at += len(part)
 
-    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {id_type}, token_ids array<int>, ids_sha256 string")
+    schema = f"`{id_col}` {id_type}, token_ids array<int>, ids_sha256 string" + ", text_sha256 string" * round_trip
+    return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", out: str = "text") -> DataFrame:
@@ -346,17 +361,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_id
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        letters, starts, lengths = load_vocabulary(tokenizer_path).spelling
+        vocabulary = load_vocabulary(tokenizer_path)
         flat, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy().tolist()
-        texts = []
-        for a, b, known in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist()):
-            spelt = []
-            for at in range(a, b, _STEP):  # all bytes of many tokens are gathered at once
-                ids = flat[at:min(at + _STEP, b)]
-                n = lengths[ids]
-                ends = np.cumsum(n)
-                spelt.append(letters[np.arange(ends[-1]) + np.repeat(starts[ids] - ends + n, n)].tobytes())
-            texts.append(b"".join(spelt).decode("utf-8", "replace") if known else None)
-        return pa.array(texts, pa.string())
+        return pa.array([_spell(vocabulary, flat[a:b]) if known else None
+                         for a, b, known in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist())], pa.string())
 
     return encoded.withColumn(out, decode(ids_col))

@@ -197,19 +197,26 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
                          pa.array([number] * len(packed), pa.int32()), pa.array(packed, pa.binary()), pa.array(sizes, pa.int64()), *lists],
                         names=["bucket", "batch", "packed", "size", "begin", "n_words", "doc"])
 
-    def sort_windows(table: pa.Table) -> pa.Table:
+    def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
+        """Two hashes, document, batch and place of every window in some packed rows."""
         texts = [pa.decompress(p, size, "zstd", asbytes=True) for p, size in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
         raw = np.frombuffer(b" ".join(texts), dtype=np.uint8)
-        first, last, _ = find_words(raw, np.array([0, len(raw)]))
+        del texts
+        words = hash_words(raw, *find_words(raw, np.array([0, len(raw)]))[:2])
         begin, n_words, doc = (table[c].combine_chunks().flatten().to_numpy() for c in ("begin", "n_words", "doc"))
         held = table["begin"].combine_chunks().value_lengths().to_numpy()
         begin, doc, batch = _undo_steps(begin, held), _undo_steps(doc, held), np.repeat(table["batch"].to_numpy(), held)
         n = n_words.astype(np.int64) - window + 1
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         starts = np.repeat(np.cumsum(n_words, dtype=np.int64) - n_words, n) + within
-        docs_of = np.repeat(doc, n)
-        known = _first_documents(*_window_hashes(hash_words(raw, first, last), starts, window), docs_of) < docs_of
-        to, at = np.repeat(batch, n)[known], (np.repeat(begin, n) + within)[known]
+        return *_window_hashes(words, starts, window), np.repeat(doc, n), np.repeat(batch, n), (np.repeat(begin, n) + within).astype(np.int32)
+
+    def sort_windows(table: pa.Table) -> pa.Table:
+        portion = np.cumsum(table["size"].to_numpy()) >> 20  # a megabyte at a time, as words take far more room than windows
+        cuts = np.flatnonzero(np.concatenate([[True], portion[1:] != portion[:-1], [True]])).tolist()
+        h1, h2, docs_of, batch, place = (np.concatenate(c) for c in zip(*(unpack(table.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:]))))
+        known = _first_documents(h1, h2, docs_of) < docs_of
+        to, at = batch[known], place[known]
         order = np.argsort(to, kind="stable")
         numbers, cuts = np.unique(to[order], return_index=True)
         return pa.table([pa.array(numbers.astype(np.int32)), pa.ListArray.from_arrays(
