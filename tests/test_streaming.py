@@ -12,6 +12,7 @@ from tidepool.plans import flow_reports as fr
 from tidepool.plans import state_jobs as sj
 from tidepool.plans import stream_jobs as st
 from tidepool.plans import text_jobs as tj
+from tidepool.operators import state as state_ops
 from tidepool.streaming import jobs
 from tests.oracle import assert_same, normalized
 
@@ -73,3 +74,18 @@ def test_restart_neither_loses_nor_double_counts(spark, odd, scratch, table, run
     assert_same(again, odd, sql)
     # A third run with nothing new changes nothing.
     assert normalized(runner(spark, source, state, max_files=1).collect()) == normalized(again.collect())
+
+
+def test_counters_with_far_apart_numbers_need_few_stretches(spark, scratch):
+    """A made-up log whose places are millions apart, with one far off: stretches follow the commands, not the numbers."""
+    rows = [(i, 3_000_000 * i, "hot" if i % 3 else f"k{i % 7}", "SET" if i % 50 == 9 else "INCR", str(i)) for i in range(1000)]
+    rows.append((1000, 1 << 60, "hot", "INCR", None))
+    log = spark.createDataFrame(rows, "cmd_id long, seq long, key string, op string, value string")
+    log.repartition(3).write.parquet(f"{scratch}/log")
+    expected: dict[str, tuple[int, int]] = {}
+    for _, seq, key, op, value in rows:
+        expected[key] = (int(value) if op == "SET" else expected.get(key, (0, 0))[0] + 1, seq)
+    found = jobs.counter_values(spark, f"{scratch}/log", f"{scratch}/state", commands=100)
+    assert {r["key"]: (r["counter"], r["last_seq"]) for r in found.collect()} == expected
+    assert len(glob.glob(f"{scratch}/state/history/block=*")) < 15
+    assert {r["key"]: (r["counter"], r["last_seq"]) for r in state_ops.counter_values(log, 100).collect()} == expected

@@ -26,8 +26,8 @@ from tidepool.session import materialize
 KNOWN_OPS = ["SET", "GET", "INCR", "INCRBY", "LPUSH", "LPOP", "LRANGE", "ZADD", "ZRANGE",
              "HSET", "HGET", "HGETALL", "PING"]
 READ_OPS = ["GET", "HGET", "HGETALL", "LRANGE", "ZRANGE"]
-#: Commands per stretch of ``seq`` that are summed up together when a counter is computed.
-BLOCK = 1 << 20
+#: Commands per stretch of the log that are summed up together when a counter is computed.
+STRETCH = 1 << 20
 
 
 def _cmd() -> Column:
@@ -74,7 +74,17 @@ def running_counters(log: DataFrame) -> DataFrame:
     return _counter_steps(log).select("key", "seq", "counter")
 
 
-def counter_parts(log: DataFrame, block: int = BLOCK) -> DataFrame:
+def stretch_width(log: DataFrame, commands: int = STRETCH) -> int:
+    """How many values of ``seq`` hold about ``commands`` commands, however far apart these are numbered.
+
+    Measured between the 5th and the 95th percentile, so single numbers far off don't count.
+    """
+    (low, high), n = log.agg(F.percentile_approx("seq", [0.05, 0.95]).alias("q"), F.count("seq").alias("n")).select(
+        F.coalesce("q", F.array(F.lit(0), F.lit(0))), "n").first()
+    return max(1, (high - low + 1) * commands // max(1, n * 9 // 10))
+
+
+def counter_parts(log: DataFrame, block: int) -> DataFrame:
     """Each counter's commands summed up per stretch of ``block`` places in the log.
 
     ``key, block, last_set, added, last_seq``: the last SET of the stretch with its ``seq`` and
@@ -100,9 +110,12 @@ def counters_from_parts(parts: DataFrame) -> DataFrame:
     return sums.select("key", (start + F.col("added")).try_cast("bigint").alias("counter"), "last_seq")
 
 
-def counter_values(log: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``key, counter, last_seq``: each counter after its last SET, INCR or INCRBY."""
-    return counters_from_parts(counter_parts(log, block))
+def counter_values(log: DataFrame, commands: int = STRETCH) -> DataFrame:
+    """``key, counter, last_seq``: each counter after its last SET, INCR or INCRBY.
+
+    Worked out in stretches of about ``commands`` commands, so that a busy counter is spread over many tasks.
+    """
+    return counters_from_parts(counter_parts(log, stretch_width(log, commands)))
 
 
 def _range_filter(df: DataFrame, idx: Column, length: Column, start: int, stop: int) -> DataFrame:

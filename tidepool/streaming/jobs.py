@@ -107,38 +107,51 @@ class _CounterBatches:
     """``foreachBatch`` step for counters: keep every counter command, then sum up anew the
     stretches of the log that the batch has commands in, for the keys it touched.
 
-    The history has one folder per stretch of ``block`` places in the log. New commands mostly
-    belong to the latest one, so a batch reads what is recent and the stretches of its late rows.
+    The history has one folder per stretch of the log. The first batch decides how many places in the log a stretch
+    has, from how close its commands are numbered, and keeps that with the history. New commands mostly
+    belong to the latest stretch, so a batch reads what is recent and the stretches of its late rows.
     A batch that runs again appends its commands again; copies are dropped when they are summed.
     """
 
-    def __init__(self, history: str, table: KeyedChangelog, block: int):
-        self.history = history.rstrip("/")
+    def __init__(self, state_dir: str, table: KeyedChangelog, commands: int):
+        self.history = f"{state_dir}/history"
+        self.width = f"{state_dir}/stretch_width"
         self.table = table
-        self.block = block
+        self.commands = commands
+
+    def _width(self, batch: DataFrame) -> int:
+        """Places in the log per stretch, the same for all batches."""
+        spark = batch.sparkSession
+        if not path_exists(spark, f"{self.width}/_SUCCESS"):
+            width = state_ops.stretch_width(batch, self.commands)
+            spark.createDataFrame([(width,)], "width long").write.mode("append").parquet(self.width)
+        return spark.read.schema("width long").parquet(self.width).agg(F.min("width")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         batch.persist()
+        width = self._width(batch)
         cmds = batch.where(F.upper("op").isin("SET", "INCR", "INCRBY")).select(
-            "cmd_id", "seq", "key", "op", "value", F.floor(F.col("seq") / self.block).alias("block"))
+            "cmd_id", "seq", "key", "op", "value", F.floor(F.col("seq") / width).alias("block"))
         touched = [r.block for r in cmds.select("block").distinct().collect()]  # one number per folder
         if touched:
             cmds.write.partitionBy("block").mode("append").parquet(self.history)
             history = spark.read.schema(cmds.drop("block").schema).parquet(*[f"{self.history}/block={b}" for b in touched])
             changed = cmds.select("key", "block").distinct()
             self.table.write_batch(
-                state_ops.counter_parts(history, self.block).join(changed, ["key", "block"], "left_semi"), batch_id)
+                state_ops.counter_parts(history, width).join(changed, ["key", "block"], "left_semi"), batch_id)
         batch.unpersist()
 
 
 def counter_values(spark: SparkSession, log_path: str, state_dir: str, max_files: int | None = None,
-                   block: int = state_ops.BLOCK) -> DataFrame:
+                   commands: int = state_ops.STRETCH) -> DataFrame:
     """``key, counter, last_seq`` over a stream of commands, with late and replayed rows.
 
     A late SET must reset the counter before the increments that follow it in ``seq`` order,
     which no running total can undo. The state table therefore holds each counter in parts, one per
-    stretch of ``block`` places in the log: its last SET there and the sum of the increments after
+    stretch of the log with about ``commands`` commands: its last SET there and the sum of the increments after
     it. A late command changes the part of its own stretch only; reading the table adds up the parts.
     """
     log = _source(spark, log_path, _schema_of(spark, log_path), max_files)
@@ -146,7 +159,7 @@ def counter_values(spark: SparkSession, log_path: str, state_dir: str, max_files
     table = KeyedChangelog(f"{state_dir}/table", ["key", "block"], T.StructType([
         T.StructField("key", T.StringType()), T.StructField("block", T.LongType()), T.StructField("last_set", last_set),
         T.StructField("added", T.DecimalType(38, 0)), T.StructField("last_seq", T.LongType())]))
-    step = _CounterBatches(f"{state_dir}/history", table, block)
+    step = _CounterBatches(state_dir, table, commands)
     query = (
         log.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(step).trigger(availableNow=True)
