@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.scans import keyed_row_number
@@ -43,15 +43,20 @@ def line_range(lines: DataFrame, first: int, last: int, file_col: str = "source"
 def read_line_range(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
     """Inclusive, 0-based line range of every file under ``path``: ``source, line_no, line``.
 
-    Lines are ordered by file split and by position within the split (ids taken at the scan,
-    before any shuffle), so numbering does not depend on how the files were split.
+    The lines of every file split are counted where they lie, and only the counts are shuffled. A line's number is
+    the count of the splits before its own, plus its place there. Text is read again from the splits that
+    the range touches.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.monotonically_increasing_id().alias("_pos"),  # the same in both scans: they share one list of splits
         F.col("value").alias("line"),
     )
-    # Positions come from this scan alone, so the text has to travel with them.
-    return number_lines(raw, "source", ["_block", "_pos"]).where(
+    counts = materialize(
+        raw.groupBy("source", "_block").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")), "line-counts")
+    earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    touched = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(
+        (F.col("_before") <= last) & (F.col("_before") + F.col("_n") > first))
+    return raw.join(touched, ["source", "_block"]).withColumn("line_no", F.col("_before") + F.col("_pos") - F.col("_start")).where(
         F.col("line_no").between(max(first, 0), last)).select("source", "line_no", "line")
