@@ -21,3 +21,10 @@ def test_token_ids_decode_to_the_text(spark):
     found = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["doc_id"], r["text_sha256"]) for r in found) == sorted(
         (i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows)
+
+
+def test_all_stages_run_in_a_row(spark, small):
+    found = corpus_pipeline.run(spark, small)
+    assert found.columns == ["doc_id", "token_ids", "ids_sha256", "text_sha256"]
+    rows = found.collect()
+    assert rows and all(hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in r["token_ids"])).hexdigest() == r["ids_sha256"] for r in rows)
