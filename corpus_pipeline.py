@@ -22,7 +22,10 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a classifier trained on the labelled ones finds good."""
+    """Documents that a classifier trained on the labelled ones finds good.
+
+    Null and empty texts are judged as texts without words; repeated rows all go or all stay.
+    """
     model = quality_classifier.train(docs, read_table(spark, tables_dir, "labels"))
     return quality_classifier.score_texts(docs, model, out="__score").where("__score >= 0.5").drop("__score")
 
@@ -38,13 +41,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; those of which nothing is left go."""
+    """Documents without passages that earlier ones hold; those of which nothing is left go.
+
+    Texts shorter than a passage stay as they are, null texts become empty; rows with equal ids keep what they share.
+    """
     rest = passage_dedup.drop_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
     return _measured(rest.select(*docs.columns))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sources mixed 5 : 2 : 1 to one and a half times their words, at most twice each; a repeated document is repeated rows."""
+    """Sources mixed 5 : 2 : 1 to one and a half times their words, at most twice each; a repeated document is repeated rows.
+
+    Documents without words, null texts among them, are not taken.
+    """
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, (5, 2, 1)), share=1.5)
     return _measured(mixing.mixed_documents(mix))
 

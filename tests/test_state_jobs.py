@@ -18,6 +18,8 @@ CASES = [
     ("sorted_set_range", sj.sorted_set_range, sj.SORTED_SET_RANGE_SQL,
      "key string, idx bigint, member string, score double"),
     ("hash_state", sj.hash_state, sj.HASH_STATE_SQL, "key string, fields map<string,string>"),
+    ("hash_history", sj.hash_history, sj.HASH_HISTORY_SQL,
+     "key string, field string, value string, from_seq bigint, from_at timestamp, to_seq bigint, to_at timestamp"),
     ("command_log_quality", sj.command_log_quality, sj.COMMAND_LOG_QUALITY_SQL,
      "cmd_id bigint, seq bigint, key string, op string, reason string"),
     ("keyspace_summary", sj.keyspace_summary, sj.KEYSPACE_SUMMARY_SQL,

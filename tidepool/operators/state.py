@@ -181,6 +181,24 @@ def hash_state(log: DataFrame) -> DataFrame:
     return latest.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
 
 
+def hash_history(log: DataFrame) -> DataFrame:
+    """``key, field, value, from_seq, from_at, to_seq, to_at``: every period in which a hash field held one value.
+
+    A period ends where the next begins, the latest has no end; setting the same value again begins none. Each HSET
+    looks back at the one before it and ahead to the next change, by scans that spread a busy field over many tasks.
+    """
+    sets = log.where((_cmd() == "HSET") & F.col("field").isNotNull()).select(
+        "cmd_id", "key", "field", "seq", "issued_at", "value").dropDuplicates(["cmd_id"])
+    field, order = ["key", "field"], [F.col("seq")]
+    begins = F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value"))
+    return keyed_scan(chunk_by_range(sets, field, order), field, order, [
+        Scan("_before", "max", F.struct("seq", "value"), inclusive=False),
+        Scan("_after", "min", F.when(begins, F.struct("seq", "issued_at")), backward=True, inclusive=False),
+    ]).where(begins).select(
+        *field, "value", F.col("seq").alias("from_seq"), F.col("issued_at").alias("from_at"),
+        F.col("_after.seq").alias("to_seq"), F.col("_after.issued_at").alias("to_at"))
+
+
 def quarantine(log: DataFrame) -> DataFrame:
     """``cmd_id, seq, key, op, reason`` for each command that cannot be applied.
 

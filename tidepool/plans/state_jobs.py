@@ -116,6 +116,22 @@ SELECT key, map_from_entries(list(struct_pack(key := field, value := value))) AS
 """
 
 
+def hash_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a hash field ever had, with the period in which it held."""
+    return ops.hash_history(tables.kv_commands(spark, tables_dir))
+
+
+HASH_HISTORY_SQL = f"""
+WITH {_DISTINCT},
+changes AS (SELECT * FROM (
+        SELECT key, field, value, seq, issued_at, lag(seq) OVER w AS earlier, lag(value) OVER w AS before
+        FROM commands WHERE cmd = 'HSET' AND field IS NOT NULL WINDOW w AS (PARTITION BY key, field ORDER BY seq))
+    WHERE earlier IS NULL OR before IS DISTINCT FROM value)
+SELECT key, field, value, seq AS from_seq, issued_at AS from_at, lead(seq) OVER w AS to_seq, lead(issued_at) OVER w AS to_at
+FROM changes WINDOW w AS (PARTITION BY key, field ORDER BY seq)
+"""
+
+
 def command_log_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Commands that cannot be applied, with the reason; written as a Parquet quarantine table
     and returned from it."""
