@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import flow_reports as fr
+from tidepool.session import list_children
 from tidepool.sources.flow_log import FLOW_COLUMNS, FLOW_SCHEMA, flow_log_text, parse_flow_lines
+from tidepool.sources.flow_store import load_flow_files, read_flow_quarantine, read_flow_store
 from tests.oracle import assert_same, normalized
 
 
@@ -57,3 +59,38 @@ def test_faulty_lines_match_duckdb_sql(spark, request, which):
     found = fr.flow_log_quality(spark, tables_dir)
     assert found.count() > 0
     assert_same(found, tables_dir, fr.FLOW_LOG_QUALITY_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_store_takes_every_log_file_once(spark, request, which, scratch):
+    tables_dir = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{tables_dir}/tstat_lines.parquet")
+    files = sorted(r.log_file for r in lines.select("log_file").distinct().collect())
+    store = f"{scratch}/store"
+    load_flow_files(lines.where(F.col("log_file").isin(files[:1])), store)
+    # A load that stopped while writing left records behind, but no list of its log files.
+    one = read_flow_store(spark, store).limit(3)
+    one.write.partitionBy("day").parquet(f"{store}/load-00000000dead/records")
+    for _ in range(2):
+        report = fr.flow_store_load(spark, tables_dir, store)
+        assert report.schema.simpleString() == "struct<log_file:string,day:date,n_flows:bigint,up_bytes:bigint,down_bytes:bigint>"
+        assert assert_same(report, tables_dir, fr.FLOW_STORE_LOAD_SQL) > 0
+    assert len(list_children(spark, store)) == (3 if len(files) > 1 else 2)
+    faults = read_flow_quarantine(spark, store).select("log_file", "line_no", "n_fields", "reason", "bad_column")
+    want = fr.flow_log_quality(spark, tables_dir).drop("line_id")
+    assert normalized(faults.collect()) == normalized(want.collect())
+
+
+def test_store_keeps_odd_records(spark, scratch):
+    def line(start):
+        fields = ["-"] * 113
+        fields[FLOW_COLUMNS.index("first_time_abs")] = start
+        return " ".join(fields)
+
+    starts = ["0", "-1", "86400000.5", "NaN", "inf", "abc", "-", "", "1e300"]  # made up for this test
+    lines = spark.createDataFrame([("a", i, line(s)) for i, s in enumerate(starts)], "log_file string, line_no bigint, line string")
+    load_flow_files(lines, f"{scratch}/store")
+    days = [r.day and str(r.day) for r in read_flow_store(spark, f"{scratch}/store").orderBy("line_no").collect()]
+    assert days == ["1970-01-01", "1969-12-31", "1970-01-02"] + [None] * 6
+    load_flow_files(lines.limit(0), f"{scratch}/empty")
+    assert read_flow_store(spark, f"{scratch}/empty").count() == 0

@@ -43,6 +43,9 @@ CASES = [
      "ip_c string, start_ms double, last_start_ms double, n_flows bigint, up_bytes bigint, down_bytes bigint"),
     ("peak_concurrent_connections", fr.peak_concurrent_connections, fr.PEAK_CONCURRENT_CONNECTIONS_SQL,
      "ip_c string, peak bigint, peak_at_ms double"),
+    ("regular_connections", fr.regular_connections, fr.REGULAR_CONNECTIONS_SQL,
+     "ip_c string, ip_s string, port_s int, n_starts bigint, median_gap_ms double, jitter_ms double"),
+    ("server_sweeps", fr.server_sweeps, fr.SERVER_SWEEPS_SQL, "ip_c string, max_servers bigint, start_ms double"),
     ("client_min_window_distribution", fr.client_min_window_distribution,
      fr.CLIENT_MIN_WINDOW_DISTRIBUTION_SQL, "win_min_c int, n bigint, pct double"),
 ]

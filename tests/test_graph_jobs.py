@@ -18,6 +18,10 @@ CASES = [
     ("friend_suggestions", gj.friend_suggestions, gj.FRIEND_SUGGESTIONS_SQL,
      "user_id bigint, candidate_id bigint, n_paths bigint"),
     ("friend_circles", gj.friend_circles, gj.FRIEND_CIRCLES_SQL, "user_id bigint, circle_id bigint, circle_size bigint"),
+    ("follower_triangles", gj.follower_triangles, gj.FOLLOWER_TRIANGLES_SQL,
+     "user_id bigint, n_contacts bigint, n_triangles bigint, clustering double"),
+    ("page_bow_tie", gj.page_bow_tie, gj.PAGE_BOW_TIE_SQL,
+     "node_id bigint, component_id bigint, component_size bigint, region string"),
     ("edges_to_ranked_graph", gj.edges_to_ranked_graph, gj.EDGES_TO_RANKED_GRAPH_SQL,
      "node_id bigint, rank double, neighbors array<bigint>"),
     ("pagerank_step", gj.pagerank_step, gj.PAGERANK_STEP_SQL, "node_id bigint, rank double, neighbors array<bigint>"),
@@ -80,6 +84,37 @@ def test_circles_follow_chains_of_mutual_edges_only(spark):
     assert ops.friend_circles(edges.where("src < 0")).count() == 0
 
 
+def test_components_of_cycles_chains_and_loops(spark):
+    ring = [(i, i % 5 + 1) for i in range(1, 6)]
+    chain = [(0, 3), (10, 0), (4, 20), (20, 21), (21, 20), (21, 22)]
+    apart = [(30, 31), (31, 30), (40, 40), (10, 41)]
+    graph = spark.createDataFrame([(a, [b, b, None]) for a, b in ring + chain + apart] + [(50, None)],
+                                  "node_id bigint, neighbors array<bigint>")
+    got = {r.node_id: tuple(r)[1:] for r in ops.page_bow_tie(graph).collect()}
+    want = {i: (1, 5, "core") for i in range(1, 6)} | {0: (0, 1, "in"), 10: (10, 1, "in")}
+    want |= {20: (20, 2, "out"), 21: (20, 2, "out"), 22: (22, 1, "out")}
+    want |= {30: (30, 2, "other"), 31: (30, 2, "other")} | {i: (i, 1, "other") for i in (40, 41, 50)}
+    assert got == want
+    assert ops.page_bow_tie(graph.where("node_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reach_is_close_to_the_exact_number(spark, request, which):
+    edges = {tuple(r) for r in spark.read.parquet(f"{request.getfixturevalue(which)}/follows.parquet")
+             .select("follower_id", "followee_id").collect()}
+    followers = {user: set() for edge in edges for user in edge}
+    for follower, author in edges:
+        followers[author].add(follower)
+    got = {r.user_id: r.reach for r in gj.follower_reach(spark, request.getfixturevalue(which)).collect()}
+    assert got.keys() == followers.keys()
+    for user in followers:
+        reached = {user}
+        for _ in range(3):
+            reached |= set().union(*(followers[u] for u in reached))
+        exact = len(reached) - 1
+        assert abs(got[user] - exact) <= 0.1 * exact
+
+
 def test_two_hop_fixture(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "c"), ("b", "a")], "src string, dst string")
     got = sorted(tuple(r) for r in ops.two_hop_paths(edges).collect())

@@ -3,9 +3,12 @@ counts."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import text as text_ops
 from tidepool.plans import text_jobs as tj
 from tests.oracle import assert_same, duck_rows
 
@@ -166,3 +169,33 @@ def test_secondary_sort_export_layout(spark, small, scratch):
         decoded = [next((w1, w2) for w1, w2 in [(p[1:-1][:i], p[1:-1][i + 1:]) for i in
                         [j for j, ch in enumerate(p[1:-1]) if ch == ","]] if (w1, w2) in rf) for p in pairs]
         assert decoded == sorted(decoded, key=lambda t: (t[0].encode("utf-8"), t[1].encode("utf-8")))
+
+
+def _phrases(token_lists, min_n):
+    """Every listed phrase, from the counts of all sequences of all lengths."""
+    counts = Counter(tuple(t[i:j]) for t in token_lists for i in range(len(t)) for j in range(i + 1, len(t) + 1))
+    frequent = {p: n for p, n in counts.items() if n >= min_n}
+    inside = {(part, n) for p, n in frequent.items() for part in (p[1:], p[:-1])}
+    return {(" ".join(p), len(p), n) for p, n in frequent.items() if len(p) > 1 and (p, n) not in inside}
+
+
+def test_repeated_phrases_of_any_length(spark):
+    long = [f"w{i}" for i in range(12)]
+    lines = [long, ["x", *long], long[3:8], ["a"] * 5, ["a", "a"], [], ["x", "w0"], ["b"]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(lines)] + [(99, None)], "line_id bigint, line string")
+    for min_n in (1, 2, 3):
+        got = [tuple(r) for r in text_ops.repeated_phrases(df, min_n).collect()]
+        assert len(got) == len(set(got)) and set(got) == _phrases(lines, min_n)
+    assert text_ops.repeated_phrases(df, 50).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_repeated_phrases_of_the_corpus(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    by_line = {}
+    for r in tj.tokenize_lines(spark, tables_dir).orderBy("line_id", "pos").collect():
+        by_line.setdefault(r.line_id, []).append(r.token)
+    pairs = Counter((t[i], t[i + 1]) for t in by_line.values() for i in range(len(t) - 1))
+    got = {r.phrase: (r.n_tokens, r.n) for r in tj.repeated_phrases(spark, tables_dir, 3).collect()}
+    assert {p: n for p, (size, n) in got.items() if size == 2}.items() <= {" ".join(p): n for p, n in pairs.items()}.items()
+    assert all(any(f" {a} {b} " in f" {p} " for p in got) for (a, b), n in pairs.items() if n >= 3)

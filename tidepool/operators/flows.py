@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.scans import CHUNK, chunk_by_range
+from tidepool.operators.scans import CHUNK, Scan, chunk_by_range, keyed_scan
+from tidepool.session import materialize
 
 UP = "unique_bytes_c"
 DOWN = "unique_bytes_s"
@@ -236,6 +237,79 @@ def peak_concurrent_connections(flows: DataFrame) -> DataFrame:
     )
 
 
+def _known_start() -> Column:
+    """Whether the connection start is a finite number."""
+    start = F.col("first_time_abs")
+    return start.isNotNull() & ~F.isnan(start) & (F.abs(start) != F.lit(float("inf")))
+
+
+def regular_connections(flows: DataFrame, min_starts: int = 3) -> DataFrame:
+    """``ip_c, ip_s, port_s, n_starts, median_gap_ms, jitter_ms``: how evenly clients return to a server port.
+
+    ``median_gap_ms`` is the median time between neighbouring starts and ``jitter_ms`` the median
+    distance of the gaps from it, both exact; a connection that is logged twice counts once. The
+    starts are put in order in stretches, so a busy client is spread over many tasks. The medians
+    work on counts per gap length: gaps add up to the time covered, so even a busy group has few
+    different ones.
+    """
+    keys = ["ip_c", "ip_s", "port_s"]
+    starts = (
+        flows.select(*keys, "first_time_abs").where(_known_start()).dropna(subset=keys)
+        .withColumnRenamed("first_time_abs", "at").distinct()
+    )
+    at = F.col("at")
+    in_order = keyed_scan(chunk_by_range(starts, keys, ["at"]), keys, [at], [Scan("previous", "max", at, inclusive=False)])
+    gaps = materialize(
+        in_order.where("previous IS NOT NULL").groupBy(*keys, (at - F.col("previous")).alias("gap"))
+        .agg(F.count(F.lit(1)).alias("n")), "gaps")
+    typical = gaps.groupBy(*keys).agg(
+        (F.sum("n") + 1).alias("n_starts"), F.percentile("gap", F.lit(0.5), F.col("n")).alias("median_gap_ms")
+    ).where(F.col("n_starts") >= min_starts)
+    distance = F.abs(F.col("gap") - F.col("median_gap_ms"))
+    return gaps.join(typical, keys).groupBy(*keys, "n_starts", "median_gap_ms").agg(
+        F.percentile(distance, F.lit(0.5), F.col("n")).alias("jitter_ms"))
+
+
+def server_sweeps(flows: DataFrame, window_ms: int = 3_600_000) -> DataFrame:
+    """``ip_c, max_servers, start_ms``: the most servers a client contacted within ``window_ms``, and
+    the first connection from which on it did.
+
+    A window that begins at ``t`` holds a server if one of its connections starts from ``t`` to
+    ``t + window_ms``. The beginnings for which this is so form spans, each ending with a connection,
+    and the count at ``t`` is the number of spans open then. Connections to one server within half
+    a window are combined before the shuffle, and the ends of all spans are dealt to tasks in
+    stretches of their order, so a busy client is spread over many tasks.
+    """
+    known = flows.select("ip_c", "ip_s", F.col("first_time_abs").alias("at")).where(
+        F.col("ip_c").isNotNull() & F.col("ip_s").isNotNull() & _known_start())
+    by_spell = Window.partitionBy("ip_c", "ip_s").orderBy("spell")
+    visits = (
+        known.groupBy("ip_c", "ip_s", F.rint(F.col("at") / (window_ms / 2)).alias("spell"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("opens", F.coalesce(F.lag("last").over(by_spell) < F.col("first") - window_ms, F.lit(True)))
+        .withColumn("closes", F.coalesce(F.lead("first").over(by_spell) - window_ms > F.col("last"), F.lit(True)))
+    )
+    # At one moment spans open first (1), then connections look at the count (0), then spans close (-1).
+    moments = (
+        visits.where("opens").select("ip_c", (F.col("first") - window_ms).alias("at"), F.lit(1).alias("change"))
+        .union(visits.where("closes").select("ip_c", "last", F.lit(-1)))
+        .union(known.select("ip_c", "at", F.lit(0)).distinct())
+    )
+    opening_first = F.col("change").desc()
+    so_far = Window.partitionBy("ip_c", CHUNK).orderBy("at", opening_first).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("ip_c").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    best = F.min(F.when(F.col("change") == 0, F.struct((-F.col("open")).alias("less"), "at")))
+    return (
+        chunk_by_range(moments, ["ip_c"], ["at", opening_first])
+        .withColumn("open", F.sum("change").over(so_far))
+        .groupBy("ip_c", CHUNK).agg(F.sum("change").alias("balance"), best.alias("best"))
+        .withColumn("n", F.coalesce(F.sum("balance").over(earlier), F.lit(0)) - F.col("best.less"))
+        .where("best IS NOT NULL")
+        .groupBy("ip_c")
+        .agg(F.max("n").alias("max_servers"), F.min_by("best.at", F.struct(-F.col("n"), "best.at")).alias("start_ms"))
+    )
+
+
 # -- global figures ----------------------------------------------------------------------
 
 

@@ -100,6 +100,132 @@ def friend_circles(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     return placed.join(sizes, "circle_id").select("user_id", "circle_id", "circle_size")
 
 
+def follower_triangles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``user_id, n_contacts, n_triangles, clustering``: how many of a user's contacts are linked with each other.
+
+    Users are linked if one follows the other. Each link points from the user with fewer contacts to
+    the one with more, and a triangle is found only at its user with the fewest. There no user has
+    more than the square root of twice the number of links to pair up, so popular accounts are no
+    bottleneck and still count in full.
+    """
+    a, b = F.col(src), F.col(dst)
+    links = materialize(
+        edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "contacts")
+    contacts = links.select(F.explode(F.array("a", "b")).alias("user_id")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_contacts"))
+    place = F.struct("n_contacts", "user_id")
+    ranked = (
+        links.join(contacts.select(F.col("user_id").alias("a"), place.alias("a_place")), "a")
+        .join(contacts.select(F.col("user_id").alias("b"), place.alias("b_place")), "b")
+    )
+    arcs = materialize(ranked.select(
+        F.least("a_place", "b_place").alias("low"), F.greatest("a_place", "b_place").alias("high")), "arcs")
+    pairs = arcs.withColumnRenamed("high", "middle").join(arcs, "low").where("middle < high")
+    triangles = pairs.join(arcs.withColumnRenamed("low", "middle"), ["middle", "high"])
+    corners = triangles.select(F.explode(F.array("low.user_id", "middle.user_id", "high.user_id")).alias("user_id"))
+    counted = corners.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    n, found = F.coalesce("n_contacts", F.lit(0)), F.coalesce("n_triangles", F.lit(0))
+    return (
+        edges.select(F.explode(F.array(a, b)).alias("user_id")).distinct()
+        .join(contacts, "user_id", "left").join(counted, "user_id", "left")
+        .select("user_id", n.alias("n_contacts"), found.alias("n_triangles"),
+                F.when(n >= 2, found / (n * (n - 1) / 2)).alias("clustering"))
+    )
+
+
+def follower_reach(edges: DataFrame, steps: int = 3, src: str = "src", dst: str = "dst", lg_k: int = 12) -> DataFrame:
+    """``user_id, reach``: about how many others a user's post gets to when followers pass it on ``steps`` times.
+
+    Every user starts with a sketch of a set that holds only the user, and in each step adds the
+    sketches of all followers. A sketch takes at most ``2 ** lg_k`` bytes however many users it
+    stands for, and far less for a few. Its standard error is 1.04 / sqrt(2 ** lg_k), 1.6% by default.
+    """
+    a, b = F.col(src), F.col(dst)
+    follows = materialize(edges.where(a != b).select(a.alias("follower"), b.alias("author")).distinct(), "followers")
+    users = edges.select(F.explode(F.array(a, b)).alias("user_id"))
+    reached = users.groupBy("user_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("audience"))
+    for _ in range(steps):
+        reached = materialize(reached, "audiences")
+        passed_on = follows.join(reached, F.col("follower") == F.col("user_id")).select("author", "audience")
+        reached = reached.union(passed_on).groupBy("user_id").agg(F.hll_union_agg("audience").alias("audience"))
+    others = F.hll_sketch_estimate("audience") - 1  # the author is always in the set
+    return reached.select("user_id", others.cast("double").alias("reach"))
+
+
+def _spread_lowest(arcs: DataFrame, start: DataFrame) -> DataFrame:
+    """``node_id, label``: the lowest label of ``start`` from which the arcs ``a -> b`` lead to each node.
+
+    Only nodes whose label changed pass it on. Nodes that no label reaches have no row.
+    """
+    labels = materialize(start.select("node_id", "label", F.lit(True).alias("fresh")), "labels")
+    while not labels.where("fresh").isEmpty():
+        told = arcs.join(labels.where("fresh"), F.col("a") == F.col("node_id")).select("b", "label", "fresh")
+        lowest = F.min(F.struct("label", "fresh"))  # a label that a node already had is not fresh
+        labels = materialize(
+            labels.withColumn("fresh", F.lit(False)).union(told).groupBy("node_id").agg(lowest.alias("l"))
+            .select("node_id", "l.label", "l.fresh"), "labels")
+    return labels.select("node_id", "label")
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """``node_id, component``: nodes of the links ``a -> b`` that reach each other, named by the smallest.
+
+    Every node takes the lowest id that leads to it. The nodes of one such id that also lead back to
+    it are its component; links between different ids or with a finished node then go. The first
+    pass starts from the busiest node alone, which as a rule finishes the large core at once. Later
+    passes start from all nodes and finish at least every component that no other leads into. Nodes
+    without a row are components of their own.
+    """
+    arcs = materialize(links.where("a <> b").select("a", "b").distinct(), "arcs")
+    done = links.sparkSession.createDataFrame([], arcs.select(F.col("a").alias("node_id"), F.col("a").alias("label")).schema)
+    busiest = node_degrees(arcs, "a", "b").orderBy(F.desc(F.col("in_degree") * F.col("out_degree")), "node_id").limit(1)
+    start = busiest.select("node_id", F.col("node_id").alias("label"))
+    while not arcs.isEmpty():
+        lowest = _spread_lowest(arcs, start)
+        inside = materialize(
+            arcs.join(lowest.toDF("a", "from_label"), "a", "left").join(lowest.toDF("b", "to_label"), "b", "left")
+            .where(F.col("from_label").eqNullSafe(F.col("to_label"))).select("a", "b", "from_label"), "arcs")
+        back = inside.where("from_label IS NOT NULL").select(F.col("b").alias("a"), F.col("a").alias("b"))
+        finished = _spread_lowest(back, lowest.where("node_id = label"))
+        done = done.union(finished)
+        open_arcs = inside.join(finished.select(F.col("node_id").alias("a")), "a", "left_anti").join(
+            finished.select(F.col("node_id").alias("b")), "b", "left_anti").select("a", "b")
+        # A node that nothing leads to, or that leads nowhere, is a component of its own.
+        arcs = materialize(
+            open_arcs.join(open_arcs.select(F.col("b").alias("a")), "a", "left_semi")
+            .join(open_arcs.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b"), "arcs")
+        start = arcs.select(F.col("a").alias("node_id"), F.col("a").alias("label")).distinct()
+    names = done.groupBy("label").agg(F.min("node_id").alias("component"))
+    return done.join(names, "label").select("node_id", "component")
+
+
+def page_bow_tie(graph: DataFrame) -> DataFrame:
+    """``node_id, component_id, component_size, region``: the large-scale structure of a link graph.
+
+    The core is the largest set of pages that all reach each other (among equals, the one with the
+    smallest page). Pages leading to it are ``in``, pages it leads to ``out``, the rest ``other``.
+    Takes about as many rounds as the longest of the shortest ways between pages.
+    """
+    links = graph.select(F.col("node_id").alias("a"), F.explode("neighbors").alias("b")).dropna()
+    pages = graph.select("node_id").union(links.select("b")).dropna().distinct()
+    placed = materialize(
+        pages.join(strong_components(links), "node_id", "left")
+        .select("node_id", F.coalesce("component", "node_id").alias("component_id")), "components")
+    sizes = placed.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    core = sizes.orderBy(F.desc("component_size"), "component_id").limit(1).select("component_id")
+    start = materialize(placed.join(core, "component_id", "left_semi").select("node_id", F.lit(0).alias("label")), "core")
+    arcs = materialize(links.where("a <> b").distinct(), "arcs")
+    after = _spread_lowest(arcs, start).select("node_id", F.lit(True).alias("after"))
+    before = _spread_lowest(arcs.select(F.col("b").alias("a"), F.col("a").alias("b")), start).select(
+        "node_id", F.lit(True).alias("before"))
+    region = (F.when(F.col("before") & F.col("after"), "core").when(F.col("before"), "in")
+              .when(F.col("after"), "out").otherwise("other"))
+    return (
+        placed.join(sizes, "component_id").join(after, "node_id", "left").join(before, "node_id", "left")
+        .select("node_id", "component_id", "component_size", region.alias("region"))
+    )
+
+
 def two_hop_path_count(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``n_paths``: number of two-hop paths, the sum over nodes of in-degree times out-degree,
     without listing the paths."""

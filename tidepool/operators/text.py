@@ -12,12 +12,14 @@ and mirroring only after the aggregation, so the shuffle carries half the pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.tokens import tokens, with_line_term_counts
 from tidepool.operators.approx import approx_distinct, heavy_hitters
-from tidepool.session import shuffle_partitions
+from tidepool.session import materialize, shuffle_partitions
 
 _EMPTY_STRIPE = "CAST(map() AS map<string,bigint>)"
 
@@ -49,6 +51,38 @@ def word_count_by_source(lines: DataFrame, source_col: str = "source") -> DataFr
     )
 
 
+def repeated_phrases(lines: DataFrame, min_n: int = 10) -> DataFrame:
+    """``phrase, n_tokens, n``: sequences of two or more tokens of a line that begin at ``min_n`` places or more.
+
+    A phrase is left out if one that is a token longer and contains it is just as frequent.
+    Phrases grow by a token per round: one can only be frequent if the two that it consists of,
+    without its last and without its first token, are. So each round keeps only the places of
+    frequent phrases, and the rounds end with the longest one. Lines need a unique ``line_id``.
+    """
+    places = tokenize(lines).select("line_id", "pos", F.col("token").alias("phrase"), F.col("token").alias("last"),
+                                    F.lit("").alias("head"), F.lit("").alias("tail"))
+    following = F.lead(F.struct("pos", "phrase", "last")).over(Window.partitionBy("line_id").orderBy("pos"))
+    shorter, found, n_tokens = None, [], 1
+    while True:
+        places = materialize(places, "places")
+        frequent = materialize(places.groupBy("phrase", "head", "tail").agg(F.count(F.lit(1)).alias("n")).where(
+            F.col("n") >= min_n), "phrases")
+        if n_tokens > 2:
+            contained = frequent.select(F.explode(F.array("head", "tail")).alias("phrase"), "n")
+            found.append(shorter.join(contained, ["phrase", "n"], "left_anti").select(*shorter.columns))
+        shorter = frequent.select("phrase", F.lit(n_tokens).alias("n_tokens"), "n")
+        if frequent.isEmpty():
+            break
+        places = (
+            places.join(frequent.select("phrase"), "phrase", "left_semi").withColumn("next", following)
+            .where(F.col("next.pos") == F.col("pos") + 1)
+            .select("line_id", "pos", F.concat_ws(" ", "phrase", "next.last").alias("phrase"), "next.last",
+                    F.col("phrase").alias("head"), F.col("next.phrase").alias("tail"))
+        )
+        n_tokens += 1
+    return reduce(DataFrame.union, found, shorter)
+
+
 def source_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """``source, rank, token, n, score``: the ``k`` tokens with the highest tf-idf in each source.
 

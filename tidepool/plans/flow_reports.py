@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators import approx
 from tidepool.operators import flows as ops
 from tidepool.plans import tables
 from tidepool.session import materialize, work_dir
 from tidepool.sources.flow_log import FLOW_SCHEMA, faulty_flow_lines, parse_flow_lines
+from tidepool.sources.flow_store import load_flow_files, read_flow_store
 from tidepool.sources.sinks import write_key_value_text
 
 
@@ -276,6 +278,40 @@ SELECT ip_c, CAST(max(n) AS BIGINT) AS peak, arg_min(a, (-n, a)) AS peak_at_ms F
 """
 
 
+def regular_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regularly each client returns to the same server port, to find automatic traffic."""
+    return ops.regular_connections(tables.flows(spark, tables_dir))
+
+
+_KNOWN_STARTS = """
+SELECT DISTINCT ip_c, ip_s, port_s, first_time_abs AS ms FROM tcp_flows
+WHERE ip_c IS NOT NULL AND ip_s IS NOT NULL AND isfinite(first_time_abs)"""
+
+REGULAR_CONNECTIONS_SQL = f"""
+WITH gaps AS (
+  SELECT *, ms - lag(ms) OVER (PARTITION BY ip_c, ip_s, port_s ORDER BY ms) AS gap
+  FROM ({_KNOWN_STARTS} AND port_s IS NOT NULL)),
+typical AS (SELECT ip_c, ip_s, port_s, count(*) AS n_starts, median(gap) AS median_gap_ms
+            FROM gaps GROUP BY ALL HAVING count(*) >= 3)
+SELECT ip_c, ip_s, port_s, n_starts, median_gap_ms, median(abs(gap - median_gap_ms)) AS jitter_ms
+FROM gaps JOIN typical USING (ip_c, ip_s, port_s) GROUP BY ALL
+"""
+
+
+def server_sweeps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients by the most servers they contacted within an hour, to find scans and worms."""
+    return ops.server_sweeps(tables.flows(spark, tables_dir))
+
+
+SERVER_SWEEPS_SQL = f"""
+WITH starts AS ({_KNOWN_STARTS}),
+counts AS (SELECT a.ip_c, a.ms, count(DISTINCT b.ip_s) AS n
+           FROM (SELECT DISTINCT ip_c, ms FROM starts) a
+           JOIN starts b ON a.ip_c = b.ip_c AND b.ms >= a.ms AND b.ms - a.ms <= 3600000 GROUP BY ALL)
+SELECT ip_c, max(n) AS max_servers, arg_min(ms, (-n, ms)) AS start_ms FROM counts GROUP BY ip_c
+"""
+
+
 def client_min_window_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections per minimum client window value and their share."""
     return ops.client_min_window_distribution(tables.flows(spark, tables_dir))
@@ -312,6 +348,14 @@ def flow_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(faulty_flow_lines(lines), "flow-log-quarantine").drop("line")
 
 
+def flow_store_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Flows and traffic per log file and day in the store, after loading the log files that it lacks."""
+    store = store_dir or work_dir(spark, "flow-store")
+    load_flow_files(tables.read_table(spark, tables_dir, "tstat_lines").select("log_file", "line_no", "line"), store)
+    return read_flow_store(spark, store).groupBy("log_file", "day").agg(
+        F.count(F.lit(1)).alias("n_flows"), F.sum("unique_bytes_c").alias("up_bytes"), F.sum("unique_bytes_s").alias("down_bytes"))
+
+
 _INTEGER_COLUMNS = {
     kind: ", ".join(str(i) for i, f in enumerate(FLOW_SCHEMA.fields, 1) if f.dataType.simpleString() == kind)
     for kind in ("int", "bigint")
@@ -330,3 +374,17 @@ SELECT line_id, log_file, line_no, CAST(len(f) AS INTEGER) AS n_fields,
        {[f.name for f in FLOW_SCHEMA.fields]}[i] AS bad_column
 FROM l LEFT JOIN b USING (line_id) WHERE len(f) <> 113 OR i IS NOT NULL
 """
+
+_AT = {f.name: i for i, f in enumerate(FLOW_SCHEMA.fields, 1)}
+FLOW_STORE_LOAD_SQL = f"""
+WITH bad AS ({FLOW_LOG_QUALITY_SQL}),
+good AS (SELECT log_file, string_split(line, ' ') AS f FROM tstat_lines
+         WHERE line NOT LIKE '#%' AND regexp_matches(line, '\\S') AND line_id NOT IN (SELECT line_id FROM bad)),
+typed AS (SELECT log_file, TRY_CAST(f[{_AT["first_time_abs"]}] AS DOUBLE) AS ms,
+                 TRY_CAST(f[{_AT["unique_bytes_c"]}] AS BIGINT) AS up, TRY_CAST(f[{_AT["unique_bytes_s"]}] AS BIGINT) AS down
+          FROM good)
+SELECT log_file, CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999.9
+                      THEN DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) END AS day,
+       count(*) AS n_flows, CAST(sum(up) AS BIGINT) AS up_bytes, CAST(sum(down) AS BIGINT) AS down_bytes
+FROM typed GROUP BY ALL
+"""

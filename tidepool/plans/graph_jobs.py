@@ -87,6 +87,51 @@ SELECT user_id, circle_id, CAST(count(*) OVER (PARTITION BY circle_id) AS BIGINT
 """
 
 
+def follower_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely knit each user's surroundings are: contacts, triangles and clustering."""
+    return ops.follower_triangles(tables.follows(spark, tables_dir))
+
+
+FOLLOWER_TRIANGLES_SQL = """
+WITH links AS (SELECT follower_id AS a, followee_id AS b FROM follows WHERE follower_id <> followee_id
+               UNION SELECT followee_id, follower_id FROM follows WHERE follower_id <> followee_id),
+users AS (SELECT follower_id AS user_id FROM follows UNION SELECT followee_id FROM follows),
+contacts AS (SELECT a AS user_id, count(*) AS n FROM links GROUP BY a),
+triangles AS (SELECT x.a AS user_id, count(*) // 2 AS t
+              FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = y.b AND z.b = x.a GROUP BY x.a)
+SELECT user_id, coalesce(n, 0) AS n_contacts, coalesce(t, 0) AS n_triangles,
+       CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM users LEFT JOIN contacts USING (user_id) LEFT JOIN triangles USING (user_id)
+"""
+
+
+def follower_reach(spark: SparkSession, tables_dir: str, steps: int = 3) -> DataFrame:
+    """Estimated number of users that a post by each user can reach in up to three steps."""
+    return ops.follower_reach(tables.follows(spark, tables_dir), steps)
+
+
+def page_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page graph's core, the pages leading into it, those led to, and the rest."""
+    return ops.page_bow_tie(tables.link_graph(spark, tables_dir))
+
+
+PAGE_BOW_TIE_SQL = """
+WITH RECURSIVE arcs AS (
+  SELECT DISTINCT a, b FROM (SELECT node_id AS a, unnest(neighbors) AS b FROM link_graph) WHERE b IS NOT NULL),
+pages AS (SELECT node_id FROM link_graph UNION SELECT b FROM arcs),
+reach(a, b) AS (SELECT node_id, node_id FROM pages
+                UNION SELECT r.a, x.b FROM reach r JOIN arcs x ON x.a = r.b),
+placed AS (SELECT r.a AS node_id, min(r.b) AS component_id, count(*) AS component_size
+           FROM reach r JOIN reach s ON s.a = r.b AND s.b = r.a GROUP BY r.a),
+core AS (SELECT component_id AS id FROM placed ORDER BY component_size DESC, component_id LIMIT 1)
+SELECT node_id, component_id, component_size,
+       CASE WHEN component_id = id THEN 'core'
+            WHEN (node_id, id) IN (SELECT (a, b) FROM reach) THEN 'in'
+            WHEN (id, node_id) IN (SELECT (a, b) FROM reach) THEN 'out' ELSE 'other' END AS region
+FROM placed, core
+"""
+
+
 def edges_to_ranked_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follower graph as a ranked adjacency graph with uniform starting ranks."""
     return ops.edges_to_ranked_graph(tables.follows(spark, tables_dir))

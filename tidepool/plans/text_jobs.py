@@ -41,6 +41,11 @@ FROM (SELECT unnest({_TOKENS}) AS token FROM text_lines) GROUP BY token
 """
 
 
+def repeated_phrases(spark: SparkSession, tables_dir: str, min_n: int = 10) -> DataFrame:
+    """The set phrases of the corpus, of any length, without fragments that occur only inside longer ones."""
+    return ops.repeated_phrases(tables.text_lines(spark, tables_dir), min_n)
+
+
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with its line and position."""
     return ops.tokenize(tables.text_lines(spark, tables_dir), ["line_id"])

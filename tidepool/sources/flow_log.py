@@ -8,7 +8,7 @@ Missing text is the literal ``-``; unparsable fields load as null and extra fiel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,11 +104,19 @@ def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rows = lines.where((F.length(body) > 0) & ~body.startswith("#")).withColumn(
         "_fields", F.split(body, " ")
     )
-    typed = [
-        _typed_field(F.get(F.col("_fields"), i), field.dataType).alias(field.name)
-        for i, field in enumerate(FLOW_SCHEMA.fields)
-    ]
-    return rows.select(*keep, *typed)
+    return rows.select(*keep, *_typed_fields())
+
+
+def _typed_fields() -> list[Column]:
+    """The flow columns read from the array ``_fields``."""
+    return [_typed_field(F.get("_fields", F.lit(i)), field.dataType).alias(field.name)
+            for i, field in enumerate(FLOW_SCHEMA.fields)]
+
+
+def flow_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed flows of the lines without a fault (see :func:`faulty_flow_lines`), with the other columns in front."""
+    keep = [c for c in lines.columns if c != line_col]
+    return _checked_lines(lines, line_col).where(F.col("reason").isNull()).select(*keep, *_typed_fields())
 
 
 def faulty_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -119,6 +127,12 @@ def faulty_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     number within the column's type. Every single space separates two fields. Header lines and
     blank lines are not at fault.
     """
+    return _checked_lines(lines, line_col).where(F.col("reason").isNotNull()).select(
+        *lines.columns, "n_fields", "reason", "bad_column")
+
+
+def _checked_lines(lines: DataFrame, line_col: str) -> DataFrame:
+    """All lines that hold a record, with their ``_fields`` and, where they are at fault, the reason."""
     line, fields = F.col(line_col), F.col("_fields")
     names = F.array(*[F.lit(f.name) for f in FLOW_SCHEMA.fields])
     kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in FLOW_SCHEMA.fields])
@@ -137,8 +151,6 @@ def faulty_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("reason", F.when(F.col("n_fields") < width, "too_few_fields")
                     .when(F.col("n_fields") > width, "too_many_fields")
                     .when(F.col("bad_column").isNotNull(), "not_integer"))
-        .where(F.col("reason").isNotNull())
-        .select(*lines.columns, "n_fields", "reason", "bad_column")
     )
 
 
