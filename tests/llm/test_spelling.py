@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tidepool.llm.spelling import group_variants
+from tidepool.llm.spelling import group_variants, near_words
 
 
 def _one_edit(a: str, b: str) -> bool:
@@ -48,3 +48,11 @@ def test_counts_of_repeated_words_add_up_and_empty_tables_give_nothing(spark):
     found = group_variants(spark.createDataFrame(rows, "word string, n long")).collect()
     assert {tuple(r) for r in found} == {("colour", None, "colour", 11, 1, None), ("colours", "colour", "colour", 1, 1, 11)}
     assert group_variants(spark.createDataFrame([], "word string, n long")).collect() == []
+
+
+def test_words_of_different_lengths_find_each_other_both_ways(spark):
+    words = ["heather", "heathery", "rotation", "rotations", "notation", "breathing", "breathings"]
+    found = near_words(spark.createDataFrame([(w,) for w in words], "word string"))
+    assert {tuple(r) for r in found.collect()} == {(a, b) for a in words for b in words if _one_edit(a, b)}
+    inner = ["aheiten", "aheitein"]  # made up: the longer word has one letter more inside
+    assert {tuple(r) for r in near_words(spark.createDataFrame([(w,) for w in inner], "word string")).collect()} == {tuple(inner), tuple(inner[::-1])}

@@ -45,10 +45,12 @@ def trie_edges(words: DataFrame, depth: int = 48) -> DataFrame:
     ends = shared.where("whole").select(
         "node", F.lit("").alias("label"), nothing.alias("child"),
         F.when(F.col("node").startswith(">"), F.expr("substring(node, 2)")).otherwise(F.reverse(F.expr("substring(node, 2)"))).alias("target"))
-    alone = nodes.where("held = 1").groupBy("id", F.left("node", F.lit(1)).alias("side")).agg(F.min("node").alias("node"))  # the shortest
-    branches = letters.withColumn("id", F.xxhash64("word")).join(alone, ["id", "side"]).where(
-        F.startswith(F.concat("side", "letters"), "node") & (F.length("node") - 1 > F.col("low"))).select(
-        parent.alias("node"), F.expr("substring(letters, length(node) - 1)").alias("label"), nothing.alias("child"), F.col("word").alias("target"))
+    # Longer words join a beginning only at more letters, so a word can be alone, then share a beginning and be alone again.
+    alone = nodes.where("held = 1").groupBy("id", F.left("node", F.lit(1)).alias("side")).agg(F.collect_list(F.length("node") - 1).alias("lengths"))
+    branches = letters.withColumn("id", F.xxhash64("word")).join(alone, ["id", "side"]).withColumn(
+        "n", F.explode(F.expr("filter(lengths, n -> n > low AND NOT array_contains(lengths, n - 1))"))).select(
+        F.concat("side", F.substring("letters", F.lit(1), F.col("n") - 1)).alias("node"), F.expr("substring(letters, n)").alias("label"),
+        nothing.alias("child"), F.col("word").alias("target"))
     deep = letters.where(F.length("letters") > depth).withColumn("node", F.concat("side", F.left("letters", F.lit(depth)))).join(
         shared.select("node"), "node").select("node", F.expr(f"substring(letters, {depth + 1})").alias("label"), nothing.alias("child"), F.col("word").alias("target"))
     edges = materialize(inner.union(ends).union(branches).union(deep), "trie-branches")
