@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.llm import chat, license_scan, line_rules, mixing, sharding
+from tidepool.llm import chat, jobs, license_scan, line_rules, mixing, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, shard string, size string"
@@ -217,6 +217,14 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert license_scan.scan_licenses(table.limit(0), license_scan.license_notices(spark)).count() == 0
 
 
+def test_documents_with_paths_as_ids_inherit_licences(spark, scratch):
+    docs = [("lib/LICENSE", "Released under the MIT License."), ("lib/src/a.py", "print(1)"), ("b.py", None)]
+    spark.createDataFrame(docs, "doc_id string, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.document_licenses(spark, scratch).collect()
+    assert {(r["doc_id"], r["license"], r["declared_in"]) for r in rows} == {
+        ("lib/LICENSE", "MIT", "lib/LICENSE"), ("lib/src/a.py", "MIT", "lib/LICENSE"), ("b.py", None, None)}
+
+
 def commented(text, mark):
     return "".join(f"{mark} {line}".rstrip() + "\n" for line in text.split("\n"))
 
