@@ -84,13 +84,14 @@ def stretch_width(log: DataFrame, commands: int = STRETCH) -> int:
     return max(1, (high - low + 1) * commands // max(1, n * 9 // 10))
 
 
-def counter_parts(log: DataFrame, block: int) -> DataFrame:
-    """Each counter's commands summed up per stretch of ``block`` places in the log.
+def counter_parts(log: DataFrame, block: int | None = None) -> DataFrame:
+    """Each counter's commands summed up per stretch of ``block`` places in the log, by default :func:`stretch_width`.
 
     ``key, block, last_set, added, last_seq``: the last SET of the stretch with its ``seq`` and
     value, the sum of the increments after it, and the last command. A busy key is spread over its
     stretches; :func:`counters_from_parts` puts them together.
     """
+    block = block or stretch_width(log)
     together = Window.partitionBy("key", "block")
     commands = _counter_commands(log).withColumn("block", F.floor(F.col("seq") / block)).withColumn(
         "last_set", F.max(F.when(F.col("sets"), F.struct("seq", F.col("set_value").alias("v")))).over(together))
