@@ -55,3 +55,10 @@ def test_word_count_aggregates_before_the_shuffle(spark, small):
 def test_top_neighbors_limits_groups_early(spark, small):
     physical = tj.cooccurrence_top_neighbors(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in physical
+
+
+def test_matrix_rows_are_put_together_without_moving_pairs(spark, small):
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    merged = text_ops.merge_stripes(text_ops.cooccurrence_stripes(lines, ["source"]).select("word", "stripe"))
+    for df in (text_ops.cooccurrence_pairs(lines), text_ops.cooccurrence_stripes(lines), merged):
+        assert _plan(df).count("Exchange hashpartitioning") == 2  # lines are spread, then sent to their tokens
