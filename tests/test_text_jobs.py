@@ -171,6 +171,13 @@ def test_secondary_sort_export_layout(spark, small, scratch):
         assert decoded == sorted(decoded, key=lambda t: (t[0].encode("utf-8"), t[1].encode("utf-8")))
 
 
+def test_sorted_export_has_more_parts_for_more_rows(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(tj, "_ROWS_PER_PART", 1000)
+    rows = tj.relative_frequency(spark, small, out_dir=f"{scratch}/rf").count()
+    files = spark.read.text(f"{scratch}/rf").select(F.input_file_name()).distinct().count()
+    assert 8 < files <= rows // 1000 + 1
+
+
 def _phrases(token_lists, min_n):
     """Every listed phrase, from the counts of all sequences of all lengths."""
     counts = Counter(tuple(t[i:j]) for t in token_lists for i in range(len(t)) for j in range(i + 1, len(t) + 1))
