@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tidepool.llm.repeated_strings import drop_repeated_strings, find_repeats, maximal_repeats, prefix_intervals
+from tidepool.llm.repeated_strings import drop_repeated_strings, find_repeats, maximal_repeats, prefix_intervals, repeated_reach
 
 LEAST = 20
 
@@ -74,3 +74,19 @@ def test_only_strings_that_differ_on_both_sides_are_maximal():
     before, after = [b"xab", b"yab", b"zab"], [b"cdef1", b"cdef2", b"cd"]
     found = {(tuple(sorted(m)), left, right) for m, left, right in maximal_repeats(before, after, [1, 1, 1], 4)}
     assert found == {((0, 1), 2, 4), ((0, 1, 2), 2, 2)}
+
+
+def test_nested_repeats_are_merged_to_one_stretch_per_member():
+    # Made-up members of which each shares a longer beginning with the next than with the others.
+    after = [b"x" * i + b"y" * (60 - i) for i in range(4, 50)]
+    before = [b"ab"] * len(after)
+    copies = [1] * len(after)
+    listed = list(maximal_repeats(before, after, copies, 6))
+    assert sum(len(members) for members, _, _ in listed) > 20 * len(after)
+    assert repeated_reach(before, after, copies, 6) == {
+        i: (2, max(right for members, _, right in listed if i in members)) for i in range(len(after))}
+
+
+def test_bytes_far_from_each_other_are_reached_through_different_repeats():
+    before, after = [b"12345", b"x2345", b"y9995"], [b"abcde", b"azzzz", b"abcdz"]
+    assert repeated_reach(before, after, [1, 1, 1], 5) == {0: (4, 4), 1: (4, 1), 2: (1, 4)}
