@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -140,3 +141,15 @@ def test_degrees_count_self_loops_both_ways(spark):
     sugg = ops.friend_suggestions(spark.createDataFrame([(1, 2), (2, 3), (2, 3), (1, 4), (4, 3), (3, 1)],
                                                         "src bigint, dst bigint"))
     assert sorted(tuple(r) for r in sugg.collect()) == [(1, 3, 3), (2, 1, 2), (3, 2, 1), (3, 4, 1), (4, 1, 1)]
+
+
+def test_suggestions_take_more_tasks_for_more_paths(spark, monkeypatch):
+    """A made-up popular account, 0, through which most paths lead."""
+    edges = [(a, 0) for a in range(1, 41)] + [(0, c) for c in range(30, 60)] + [(1, 2), (2, 31), (2, 31), (1, 30)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    few = ops.friend_suggestions(df).rdd.getNumPartitions()
+    monkeypatch.setattr(ops, "_PATHS_PER_TASK", 50)
+    found = ops.friend_suggestions(df)
+    assert found.rdd.getNumPartitions() > max(few, 20)
+    expected = Counter((a, c) for a, b in edges for m, c in edges if m == b and a != c and (a, c) not in edges)
+    assert {(r.user_id, r.candidate_id): r.n_paths for r in found.collect()} == expected
