@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
 
 from tidepool.operators import graph as ops
 from tidepool.plans import graph_jobs as gj
-from tidepool.session import list_children
+from tidepool.session import list_children, materialize
 from tests.oracle import assert_same, normalized
 
 CASES = [
@@ -153,3 +154,19 @@ def test_suggestions_take_more_tasks_for_more_paths(spark, monkeypatch):
     assert found.rdd.getNumPartitions() > max(few, 20)
     expected = Counter((a, c) for a, b in edges for m, c in edges if m == b and a != c and (a, c) not in edges)
     assert {(r.user_id, r.candidate_id): r.n_paths for r in found.collect()} == expected
+
+
+def test_labels_spread_without_moving_the_arcs_again(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(ops, "materialize", lambda df, name: rounds.append(
+        df._jdf.queryExecution().executedPlan().toString()) or materialize(df, name))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        arcs = materialize(spark.createDataFrame([(1, 2), (2, 3), (3, 4), (7, 8)], "a long, b long"))
+        found = ops._spread_lowest(arcs, spark.createDataFrame([(1, 1), (3, 3)], "node_id long, label long")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert len(rounds) > 3  # the first holds the start, the second is planned before the arcs are in place
+    assert not any(re.search(r"hashpartitioning\(a#\d+L?, \d+\), ENSURE_REQUIREMENTS", plan) for plan in rounds[2:])
