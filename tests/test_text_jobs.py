@@ -178,6 +178,19 @@ def test_sorted_export_has_more_parts_for_more_rows(spark, small, scratch, monke
     assert 8 < files <= rows // 1000 + 1
 
 
+def test_sorted_export_writes_the_matrix_where_it_lies(spark, small, scratch, monkeypatch):
+    def moved(*args):
+        raise AssertionError("the rows were shuffled again")
+    monkeypatch.setattr(tj, "write_clustered_sorted", moved)
+    rf = {f"({r.w1},{r.w2})": (r.w1.encode(), r.w2.encode()) for r in tj.relative_frequency(spark, small, f"{scratch}/rf").collect()}
+    parts: dict[str, list] = {}
+    for r in spark.read.text(f"{scratch}/rf").select("value", F.input_file_name().alias("part")).collect():
+        parts.setdefault(r.part, []).append(rf[r.value.rsplit("\t", 1)[0]])
+    assert len(parts) > 1 and sum(map(len, parts.values())) == len(rf)
+    assert all(keys == sorted(keys) for keys in parts.values())
+    assert sum(len({w1 for w1, _ in keys}) for keys in parts.values()) == len({w1 for w1, _ in rf.values()})
+
+
 def _phrases(token_lists, min_n):
     """Every listed phrase, from the counts of all sequences of all lengths."""
     counts = Counter(tuple(t[i:j]) for t in token_lists for i in range(len(t)) for j in range(i + 1, len(t) + 1))
