@@ -11,6 +11,7 @@ import pytest
 from tidepool.operators import graph as ops
 from tidepool.plans import graph_jobs as gj
 from tidepool.session import list_children, materialize
+from tidepool.sources import sinks
 from tests.oracle import assert_same, normalized
 
 CASES = [
@@ -124,6 +125,17 @@ def test_two_hop_fixture(spark):
     assert ops.two_hop_path_count(edges).first().n_paths == 6
 
 
+def test_two_hop_text_is_compressed_in_files_of_limited_length(spark, small, scratch, monkeypatch):
+    def size(folder):
+        return sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.startswith("part-"))
+    monkeypatch.setattr(sinks, "_LINES_PER_COMPRESSED_FILE", 4000)
+    plain = gj.two_hop_paths(spark, small, f"{scratch}/plain", compression="none")
+    packed = gj.two_hop_paths(spark, small, f"{scratch}/packed")
+    assert Counter(map(tuple, packed.collect())) == Counter(map(tuple, plain.collect()))
+    assert size(f"{scratch}/packed") < size(f"{scratch}/plain") / 2
+    assert len([n for n in os.listdir(f"{scratch}/packed") if n.endswith(".gz")]) >= packed.count() / 4000
+
+
 def test_two_hop_plan_has_no_cartesian_product(spark, small):
     plan = gj.two_hop_paths(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan

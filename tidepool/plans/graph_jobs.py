@@ -12,12 +12,15 @@ from tidepool.sources.graph_text import read_adjacency, read_edge_list, write_ad
 from tidepool.sources.sinks import tab_line, write_lines
 
 
-def two_hop_paths(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def two_hop_paths(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  compression: str = "gzip") -> DataFrame:
     """Friends of friends: every two-hop path written as ``end_node TAB start_node`` text
-    lines; the result is read back from the written files."""
+    lines; the result is read back from the written files.
+
+    There are far more paths than edges, so the text is compressed; ``compression="none"`` writes it plain."""
     path = out_dir or work_dir(spark, "two_hop_paths")
     paths = ops.two_hop_paths(tables.follows(spark, tables_dir))
-    write_lines(paths.select(tab_line("end_node", "start_node").alias("line")), path)
+    write_lines(paths.select(tab_line("end_node", "start_node").alias("line")), path, compression=compression)
     back = read_edge_list(spark, path, "bigint")
     return back.select(F.col("src").alias("end_node"), F.col("dst").alias("start_node"))
 
